@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roadlens.sources.tables import DOUBLE_COLUMNS, REPORT_COLUMNS
 
 BOM = "\ufeff"
+_NULL_MARKER = "\u0000"
 _OPTIONS = {
     "sep": ";", "quote": '"', "escape": '"', "encoding": "UTF-8", "header": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -36,6 +37,8 @@ def write_report_csv(df: DataFrame, path: str) -> None:
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read report rows written by ``write_report_csv`` with their original types."""
-    opts = dict(_OPTIONS, emptyValue="", multiLine="true", mode="FAILFAST")
+    # An unquoted empty field is read as the null marker and so becomes null; a
+    # quoted "" is the empty value and stays an empty string.
+    opts = dict(_OPTIONS, nullValue=_NULL_MARKER, emptyValue="", multiLine="true", mode="FAILFAST")
     return spark.read.options(**opts).schema(report_schema()).csv(path).select(
         *[F.col(c) for c in REPORT_COLUMNS])
