@@ -6,6 +6,11 @@ two joins; the rounds reach stars around the smallest node id of every
 component in a logarithmic number of rounds, unlike one-hop label propagation,
 whose rounds grow with the length of a chain (a road of accidents).
 
+The rounds stop as soon as the edges form stars: no node is both the smaller
+end of one edge and the larger end of another. Then every component is a
+centre (its smallest node) with its leaves, which both steps leave unchanged,
+so one semi-join decides convergence instead of comparing edge sets.
+
 Every round is checkpointed to the shared checkpoint folder, so lineage stays
 short and a lost executor only repeats the current round.
 """
@@ -41,6 +46,12 @@ def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
     return _normalised(spokes.unionByName(centre), keys, "a", "b")
 
 
+def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
+    centres = edges.select(*keys, "u")
+    leaves = edges.select(*keys, F.col("v").alias("u"))
+    return centres.join(leaves, [*keys, "u"], "left_semi").isEmpty()
+
+
 def connected_components(edges: DataFrame, keys: list[str] | None = None, src: str = "src", dst: str = "dst",
                          max_rounds: int = 100) -> DataFrame:
     """Label every node that appears in ``edges`` with the smallest node id of its component.
@@ -52,14 +63,12 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
     keys = list(keys or [])
     checkpoint_dir(edges.sparkSession)
     current = _normalised(edges, keys, src, dst).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current, keys), keys).checkpoint(eager=True)
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current, keys):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current, keys), keys).checkpoint(eager=True)
+        rounds += 1
     ends = current.select(*keys, F.col("u").alias("node"), F.col("u").alias("c")).unionByName(
         current.select(*keys, F.col("v").alias("node"), F.col("u").alias("c"))
     )

@@ -27,7 +27,12 @@ LINE_SCHEMA = "export_id bigint, line_no int, raw binary"
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: DataFrame,
                   target: str, quarantine: str) -> None:
-    """Parse one micro-batch of lines, quarantine the bad ones, upsert the good ones."""
+    """Parse one micro-batch of lines, quarantine the bad ones, upsert the good ones.
+
+    The batch runs in its own session, so the charset setting is applied to
+    that session as well as to the one that writes the tables.
+    """
+    ex.enable_charsets(batch.sparkSession)
     ex.enable_charsets(spark)
     decoded = ex.decoded_lines(files, batch)
     parsed = ex.parse_lines(decoded, ex.parse_width(decoded)).persist()
