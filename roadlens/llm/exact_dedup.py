@@ -30,8 +30,10 @@ def register(spark: SparkSession, arrivals: str, registry: str) -> None:
     ``arrivals`` holds Parquet files of (digest, id, file). Files taken in an
     earlier run are skipped, and a run that was stopped goes on where it was.
     """
-    session = spark.newSession()  # the state store setting stays out of the caller's session
+    session = spark.newSession()  # the state store settings stay out of the caller's session
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # else 4 MB for each small store
     stream = session.readStream.schema(spark.read.parquet(arrivals).schema).parquet(arrivals)
     state = stream.groupBy("digest").agg(
         F.max("id").alias("keep_id"), F.max_by("file", "id").alias("keep_file"), F.count("*").alias("n")
