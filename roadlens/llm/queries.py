@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, exact_dedup, html_blocks, language_id, piece_counts, quality, token_store
+from roadlens.llm import bpe, decontaminate, exact_dedup, html_blocks, language_id, ngram_join, piece_counts, quality, token_store
 from roadlens.session import work_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -80,3 +80,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy word pieces of every document."""
     return piece_counts.count_pieces(_table(spark, data_dir, "documents"), _vocabulary())
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of 0.85 or more of their four-word shingles."""
+    return ngram_join.similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
