@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, exact_dedup, html_blocks, language_id, ngram_join, piece_counts, quality, token_store
+from roadlens.llm import bpe, decontaminate, exact_dedup, html_blocks, language_id, ngram_join, piece_counts, quality, repeated_spans, token_store
 from roadlens.session import work_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -85,3 +85,10 @@ def piece_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of 0.85 or more of their four-word shingles."""
     return ngram_join.similar_groups(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur elsewhere too."""
+    found = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["high"] - run["low"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
