@@ -178,14 +178,14 @@ def _encoder(spec: str) -> PairEncoder:
     return PairEncoder(spec)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every text and decode it again: id, ``ids`` (array), and both digests.
+def encode_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every text and decode it again: its ids and the digests of both.
 
     ``tokenizer``: path of a byte-level BPE file (JSON), read on the driver and
     sent to the tasks (a few MB, whatever the corpus). Returns ``doc_id`` (the
-    id, under this name), ``n_tokens``, ``ids`` (array<int>), ``ids_sha256``
-    (of the decimal ids joined by commas) and ``decoded_sha256`` (of the decoded
-    UTF-8 text). A null or empty text has no ids; rows that repeat stay, and so
+    id, under this name), ``n_tokens``, ``ids`` (array<int>, unless ``with_ids`` is
+    false), ``ids_sha256`` (of the decimal ids joined by commas) and
+    ``decoded_sha256`` (of the decoded UTF-8 text). A null or empty text has no ids; rows that repeat stay, and so
     do null ids. Other columns are not read.
     """
     spark = docs.sparkSession
@@ -197,11 +197,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
             rows = []
             for text in frame["text"]:
                 said, ids = coder.encode(text)
-                rows.append((len(ids), ids.astype(np.int32), hashlib.sha256(said.encode()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
+                rows.append((len(ids), ids.astype(np.int32) if with_ids else None, hashlib.sha256(said.encode()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids", "ids_sha256", "decoded_sha256"])
-            yield pd.concat([frame[["doc_id"]], out], axis=1)
+            yield pd.concat([frame[["doc_id"]], out if with_ids else out.drop(columns="ids")], axis=1)
 
+    ids = "ids array<int>, " if with_ids else ""
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInPandas(
-        run, f"doc_id {kind}, n_tokens bigint, ids array<int>, ids_sha256 string, decoded_sha256 string"
+        run, f"doc_id {kind}, n_tokens bigint, {ids}ids_sha256 string, decoded_sha256 string"
     )

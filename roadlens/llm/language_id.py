@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm.batches import pieces
@@ -140,6 +140,18 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.2, id_col:
     return rows.mapInPandas(run, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean")
 
 
+def language_udf(model: LanguageModel, spark: SparkSession):
+    """A column function that names a text's language, for filters that keep a table's other columns."""
+    sent = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("string")
+    def language(texts: pd.Series) -> pd.Series:
+        found = [sent.value.predict(part["text"].tolist(), 0.0)["lang"] for part in pieces([texts.to_frame("text")], "text", 1_000_000)]
+        return pd.concat(found, ignore_index=True) if found else pd.Series([], dtype=str)
+
+    return language
+
+
 def fold(key: Column, folds: int) -> Column:
     """A row's fold by the checksum of its id, for held-out measurements."""
     return F.crc32(key.cast("string").cast("binary")) % folds

@@ -16,7 +16,8 @@ from roadlens.session import work_dir
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
 
-def _vocabulary(name: str = BYTE_VOCABULARY) -> str:
+def vocabulary(name: str = BYTE_VOCABULARY) -> str:
+    """Path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -26,14 +27,13 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the byte-pair ids and of the text decoded from them."""
-    found = bpe.encode_documents(_table(spark, data_dir, "documents"), _vocabulary())
-    return found.drop("ids")
+    return bpe.encode_documents(_table(spark, data_dir, "documents"), vocabulary(), with_ids=False)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as wavelet matrices of token ids, and read every document back."""
     path = work_dir(spark, "token-store")
-    token_store.write_tokens(_table(spark, data_dir, "documents"), _vocabulary(), path)
+    token_store.write_tokens(_table(spark, data_dir, "documents"), vocabulary(), path)
     return token_store.read_documents(spark, path)
 
 
@@ -79,7 +79,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy word pieces of every document."""
-    return piece_counts.count_pieces(_table(spark, data_dir, "documents"), _vocabulary())
+    return piece_counts.count_pieces(_table(spark, data_dir, "documents"), vocabulary())
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
