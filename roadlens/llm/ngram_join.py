@@ -219,21 +219,24 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     ).distinct()
     dealt.write.parquet(f"{base}/dealt")
     dealt = spark.read.parquet(f"{base}/dealt")
+    trees_of = dealt.groupBy("node").agg(F.collect_list(F.struct("split", "tree", "a", "b")).alias("trees"))
     one = sets.join(dealt.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
-    one.write.parquet(f"{base}/one")
+    one.join(trees_of, "node").write.parquet(f"{base}/one")
 
     def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in pieces(frames, "text", 1_000_000):
+        for frame in pieces(frames, "text", 500_000):
             found = shingle_sets(frame["text"].tolist(), words)
-            yield pd.DataFrame({"node": [set_digest(s) for s in found], "grams": [s.tobytes() for s in found]})
+            out = [(t["split"], t["tree"], t["a"], t["b"], set_digest(s), s.tobytes()) for s, trees in zip(found, frame["trees"], strict=True) for t in trees]
+            yield pd.DataFrame(out, columns=["split", "tree", "a", "b", "node", "grams"])
 
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("node").sort_values("node")
         found = join_groups(frame["node"].to_numpy(), [np.frombuffer(g, dtype=np.uint64) for g in frame["grams"]], percent)
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
-    texts = rows.join(spark.read.parquet(f"{base}/one").select("doc_id"), "doc_id", "left_semi")
-    held = texts.mapInPandas(grams, "node bigint, grams binary").join(dealt, "node")
+    # Candidates grow with the corpus, so both sides are always sorted, never sent to every task.
+    texts = rows.join(spark.read.parquet(f"{base}/one").select("doc_id", "trees").hint("merge"), "doc_id")
+    held = texts.mapInPandas(grams, "split boolean, tree bigint, a int, b int, node bigint, grams binary")
     held.groupBy("split", "tree", "a", "b").applyInPandas(link, "src bigint, dst bigint").write.parquet(f"{base}/links")
 
     linked = connected_components(spark.read.parquet(f"{base}/links")).select("node", "comp")
