@@ -34,7 +34,7 @@ from roadlens.llm.batches import pieces
 SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # A space before white space: the run is one unit, so such a text isn't cut at spaces.
 _RUN = re.compile(r" \s")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 KEPT_PAIRS = 1_000_000
 
 

@@ -1,9 +1,9 @@
 """Benchmark passages in a corpus, by a positional inverted index.
 
 The index lists where each term stands in the corpus. A passage is looked up
-from its rarest term: every posting of that term proposes one place where the
-benchmark item could lie, and the lists of the other terms, moved by their
-offset in the item, confirm or reject it. A run of confirmed neighbours as long
+from its rarest terms: their lists, each moved by the term's offset in the item,
+are intersected, which leaves few places where the item could lie. The lists of
+the other terms confirm or reject those. A run of confirmed neighbours as long
 as a window is a phrase match; a place where most of a window's terms stand in
 order, but not all, is a proximity match.
 
@@ -21,6 +21,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # What separates words once A-Z are lower case: every ASCII character but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+RAREST = 2  # terms of a window whose lists are intersected first
+
 
 def words(text: Column) -> Column:
     """The words of a text in order, A-Z in lower case. Null has none."""
@@ -54,15 +56,18 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, near: int
     seen = posted.join(item_terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("seen"))
     counted = item_terms.join(_stored(seen, f"{base}/counts"), "term", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
 
-    # Each window is looked up by its rarest term; neighbouring windows mostly share it.
+    # Each window is looked up by its rarest terms; neighbouring windows mostly share them.
     starts = F.sequence(F.greatest(F.lit(0), F.col("at") - (window - 1)), F.greatest(F.lit(0), F.least(F.col("at"), F.col("n") - window)))
-    rarest = (
+    windows = (
         counted.withColumn("start", F.explode(starts)).groupBy("item_id", "start")
-        .agg(F.min(F.struct("seen", "term", "at")).alias("r")).where("r.seen > 0").select("item_id", "r.term", "r.at").distinct()
+        .agg(F.slice(F.array_sort(F.collect_list(F.struct("seen", "term", "at"))), 1, RAREST).alias("rarest")).where("rarest[0].seen > 0")
     )
-    anchors = _stored(rarest, f"{base}/anchors")
-    places = posted.join(anchors, "term").select("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift")).distinct()
-    places = _stored(places, f"{base}/places")
+    windows = _stored(windows, f"{base}/windows")
+    anchors = _stored(windows.select("item_id", F.explode("rarest").alias("r")).select("item_id", "r.term", "r.at").distinct(), f"{base}/anchors")
+    needed = windows.groupBy("item_id").agg(F.collect_set(F.array_sort("rarest.at")).alias("needed"))
+    met = posted.join(anchors, "term").groupBy("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
+    whole = F.exists("needed", lambda ats: F.size(F.array_except(ats, F.col("ats"))) == 0)
+    places = _stored(met.join(needed, "item_id").where(whole).select("doc_id", "item_id", "shift"), f"{base}/places")
 
     # Postings of the other terms, in documents that have a place to confirm.
     lists = corpus.join(places.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.posexplode("w").alias("pos", "term"))

@@ -12,7 +12,7 @@ protocol covers lost and repeated tasks, and any store that Spark reads will do.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from roadlens.llm.batches import pieces
-from roadlens.llm.bpe import _RUN, WordCache
+from roadlens.llm.bpe import _RUN
 
 BLOCK = 512  # bits between two running counts
 STORE = """part int, shard int, width int, length bigint, zeros array<bigint>, planes binary, counts binary,
@@ -116,29 +116,45 @@ class WaveletMatrix:
 class LibraryEncoder:
     """The tokenizers library behind a bounded memory of words, each with the space before it."""
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, kept: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.later = WordCache(lambda word: self._ids(" " + word))
+        self.kept, self.later, self.line = kept, {}, self._ids("\n")
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32).tobytes()
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
-    def learn(self, texts: Iterable[str]) -> None:
-        """Encode the new words of a batch in one call."""
-        new = list({word for text in texts for word in text.split(" ")[1:]} - self.later.keys())
-        if len(new) + len(self.later) > self.later.limit:
+    def _learn(self, new: set[str]) -> None:
+        """Encode new words, many to a call: one word a line, for a line break and a word never share a token."""
+        if len(new) + len(self.later) > self.kept:
             self.later.clear()
-        for word, found in zip(new, self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False), strict=True):
-            self.later[word] = np.array(found.ids, dtype=np.uint32).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        if _RUN.search(text):
-            return np.frombuffer(self._ids(text), dtype=np.uint32)
-        head, *rest = text.split(" ")
-        return np.frombuffer(b"".join([self._ids(head) if head else b"", *map(self.later.__getitem__, rest)]), dtype=np.uint32)
+        plain = [word for word in new if len(self.line) == 1 and word.split() == [word]]
+        for start in range(0, len(plain), 20_000):
+            part = plain[start : start + 20_000]
+            ids = self._ids("\n".join([" " + word for word in part]))
+            ends = np.append(np.flatnonzero(ids == self.line), len(ids)) * 4
+            raw, begin = ids.tobytes(), 0
+            for word, end in zip(part, ends.tolist(), strict=True):
+                self.later[word] = raw[begin:end]
+                begin = end + 4
+        for word in new.difference(plain):
+            self.later[word] = self._ids(" " + word).tobytes()
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        cut = [None if _RUN.search(text) else text.split(" ") for text in texts]
+        needed = set().union(*(words[1:] for words in cut if words))
+        new = needed.difference(self.later)
+        if len(new) + len(self.later) > self.kept:
+            new = needed
+        self._learn(new)
+        return [
+            self._ids(text) if words is None else np.frombuffer(
+                b"".join([self._ids(words[0]).tobytes() if words[0] else b"", *map(self.later.__getitem__, words[1:])]), dtype=np.uint32
+            )
+            for text, words in zip(texts, cut, strict=True)
+        ]
 
 
 @lru_cache(maxsize=2)
@@ -168,9 +184,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, sh
             return pd.DataFrame([row], columns=["part", "shard", "width", "length", "zeros", "planes", "counts", "doc_ids", "sizes"])
 
         for frame in pieces(frames, "text", 2_000_000):
-            library.learn(frame["text"])
-            for key, text in zip(frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None), frame["text"], strict=True):
-                ids = np.append(library.encode(text), np.uint32(end_id))
+            named = frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None)
+            for key, ids in zip(named, library.encode(frame["text"].tolist()), strict=True):
+                ids = np.append(ids, np.uint32(end_id))
                 keys.append(key)
                 texts.append(ids)
                 held += len(ids)
