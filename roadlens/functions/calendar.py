@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.text import strip_outer
 
-_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: .*)?$"
+_DATE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: +\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?: ?[AaPp][Mm])?)?$"
 _TIME_24 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
 _TIME_12 = r"^(\d{1,2}):(\d{2}) ?([AaPp][Mm])$"
 

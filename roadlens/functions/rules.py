@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 RULE_SETS = ("ACCIDENT_TYPE", "CAUSE_STORED", "CAUSE_DASHBOARD", "CAUSE_EXTENDED", "CAUSE_COMPACT")
 CAUSE_RULE_SETS = ("CAUSE_STORED", "CAUSE_DASHBOARD", "CAUSE_EXTENDED", "CAUSE_COMPACT")
 DEFAULT_LABEL = "Інше"
-MAX_RULES = 10_000
 
 
 @dataclass(frozen=True)
@@ -42,11 +41,9 @@ class RuleSet:
         return F.lit(self.default) if expr is None else expr.otherwise(F.lit(self.default))
 
 
-def load_rule_sets(cause_keywords: DataFrame, max_rules: int = MAX_RULES) -> dict[str, RuleSet]:
-    """Read every rule set of a keyword table, refusing a table too large to be configuration."""
-    rows = cause_keywords.select("rule_set", "rule_order", "keyword", "label").distinct().limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"keyword table has more than {max_rules} rules")
+def load_rule_sets(cause_keywords: DataFrame) -> dict[str, RuleSet]:
+    """Read every rule set of a keyword table. It is configuration: its size doesn't follow the reports."""
+    rows = cause_keywords.select("rule_set", "rule_order", "keyword", "label").distinct().collect()
     grouped: dict[str, dict[tuple[int, str], list[str]]] = {}
     defaults: dict[str, tuple[int, str]] = {}
     for r in rows:

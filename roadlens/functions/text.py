@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Outer white space: Unicode separators, C0 controls (tabs, line breaks and the
 # information separators 0x1c-0x1f), the no-break space and the byte-order mark.
-_OUTER_SPACE = r"^[\s\p{Z}\x{1c}-\x{1f}\x{feff}]+|[\s\p{Z}\x{1c}-\x{1f}\x{feff}]+$"
+_OUTER_SPACE = r"^[\s\p{Z}\x{1c}-\x{1f}\x{85}\x{feff}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}\x{feff}]+$"
 
 UNKNOWN = "Невідомо"
 

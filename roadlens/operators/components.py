@@ -11,8 +11,9 @@ end of one edge and the larger end of another. Then every component is a
 centre (its smallest node) with its leaves, which both steps leave unchanged,
 so one semi-join decides convergence instead of comparing edge sets.
 
-Every round is checkpointed to the shared checkpoint folder, so lineage stays
-short and a lost executor only repeats the current round.
+Every round is written to the shared folder and read back, so lineage stays
+short, a lost executor only repeats the current round, and each round is
+planned by the true size of its edges.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.session import checkpoint_dir
+from roadlens.session import settle
 
 
 def _normalised(edges: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
@@ -52,23 +53,16 @@ def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
     return centres.join(leaves, [*keys, "u"], "left_semi").isEmpty()
 
 
-def connected_components(edges: DataFrame, keys: list[str] | None = None, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, keys: list[str] | None = None, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node that appears in ``edges`` with the smallest node id of its component.
 
     ``edges``: keys, src, dst (bigint ids; an edge is undirected). Graphs under
-    different ``keys`` are separate. Returns keys, node, comp. Raises if the
-    rounds do not converge within ``max_rounds``.
+    different ``keys`` are separate. Returns keys, node, comp.
     """
     keys = list(keys or [])
-    checkpoint_dir(edges.sparkSession)
-    current = _normalised(edges, keys, src, dst).checkpoint(eager=True)
-    rounds = 0
+    current = settle(_normalised(edges, keys, src, dst), "components")
     while not _is_star_forest(current, keys):
-        if rounds == max_rounds:
-            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        current = _small_star(_large_star(current, keys), keys).checkpoint(eager=True)
-        rounds += 1
+        current = settle(_small_star(_large_star(current, keys), keys), "components")
     ends = current.select(*keys, F.col("u").alias("node"), F.col("u").alias("c")).unionByName(
         current.select(*keys, F.col("v").alias("node"), F.col("u").alias("c"))
     )

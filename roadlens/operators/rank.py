@@ -4,7 +4,7 @@
 Here the rows are range-partitioned and sorted by the ranking order, each row
 takes its position inside its partition, and a table of per-partition counts
 (one row per partition, so its size is bounded by the partition count) turns
-positions into global ranks. The sorted rows are checkpointed first so both
+positions into global ranks. The sorted rows are stored first so both
 passes see the same partitioning.
 """
 
@@ -13,15 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.session import checkpoint_dir
+from roadlens.session import settle
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
 def with_global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order``, which must be a total order."""
-    checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ordered = settle(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()), "rank")
     pid = F.shiftright(F.col("_mid"), _ROW_BITS)
     counts = ordered.groupBy(pid.alias("_pid")).agg(F.count(F.lit(1)).alias("_c"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

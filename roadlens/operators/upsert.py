@@ -3,8 +3,8 @@
 The table is stored as Parquet partitioned by ``bucket`` = pmod(xxhash64(report_id), n).
 A merge rewrites only the buckets that hold a changed report (dynamic
 partition overwrite), so the cost of a batch follows the batch, not the
-table. The new content of a touched bucket is checkpointed to the shared
-checkpoint folder before it is written, so the write never reads the files it
+table. The new content of a touched bucket is stored in the shared
+folder before it is written, so the write never reads the files it
 replaces. The rule is a maximum, so re-applying a batch (after a restart)
 leaves the table unchanged.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.reports import latest_versions
-from roadlens.session import checkpoint_dir, path_exists
+from roadlens.session import path_exists, settle
 from roadlens.sources.tables import REPORT_COLUMNS
 
 BUCKETS = 64
@@ -45,11 +45,11 @@ def upsert(current: DataFrame, pending: DataFrame, files: DataFrame) -> DataFram
     return newest(base.unionByName(incoming.select(*base.columns)))
 
 
-def write_buckets(spark: SparkSession, table: DataFrame, target: str, buckets: int = BUCKETS) -> None:
-    """Write whole buckets of the current-report table, replacing only those buckets."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = table.withColumn("bucket", bucket_of(F.col("report_id"), buckets))
-    out.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
+def write_buckets(table: DataFrame, target: str, buckets: int = BUCKETS, whole: bool = False) -> None:
+    """Write buckets of the current-report table, replacing those buckets or the ``whole`` table."""
+    out = table.withColumn("bucket", bucket_of(F.col("report_id"), buckets)).repartition("bucket")
+    mode = "static" if whole else "dynamic"
+    out.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("bucket").parquet(target)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
@@ -62,12 +62,11 @@ def upsert_into(spark: SparkSession, target: str, pending: DataFrame, files: Dat
     touched = pending.select(bucket_of(F.col("report_id"), buckets).alias("bucket")).distinct()
     existing = spark.read.parquet(target)
     affected = existing.join(F.broadcast(touched), "bucket", "left_semi").select(*REPORT_COLUMNS)
-    checkpoint_dir(spark)
-    merged = upsert(affected, pending, files).checkpoint(eager=True)
-    write_buckets(spark, merged, target, buckets)
+    merged = settle(upsert(affected, pending, files), "upsert")
+    write_buckets(merged, target, buckets)
 
 
 def initialise(spark: SparkSession, target: str, current: DataFrame, buckets: int = BUCKETS) -> None:
-    """Create the bucketed table from a current-report DataFrame if it does not exist yet."""
-    if not path_exists(spark, target):
-        write_buckets(spark, current, target, buckets)
+    """Create the bucketed table from a current-report DataFrame unless a finished write made it before."""
+    if not path_exists(spark, f"{target.rstrip('/')}/_SUCCESS"):
+        write_buckets(current, target, buckets, whole=True)

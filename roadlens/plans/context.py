@@ -85,7 +85,7 @@ latest_reports AS (
   ) WHERE rn = 1
 )"""
 
-_DATE_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: .*)?$"
+_DATE_RE = r"^(\d{4})-(\d{1,2})-(\d{1,2})(?: +\d{1,2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?: ?[AaPp][Mm])?)?$"
 _T24 = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?$"
 _T12 = r"^(\d{1,2}):(\d{2}) ?([AaPp][Mm])$"
 

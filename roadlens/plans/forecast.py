@@ -178,8 +178,9 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str, horizon: int =
     inputs = Inputs(spark, data_dir)
     daily = daily_counts(spark, data_dir)
     span = daily.agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
-    cutoffs = span.select(F.explode(F.sequence(
-        F.date_add("_lo", min_train_days), F.date_sub("_hi", horizon), F.expr(f"INTERVAL {int(step_days)} DAYS"))).alias("cutoff"))
+    first, last = F.date_add("_lo", min_train_days), F.date_sub("_hi", horizon)
+    days = F.sequence(first, last, F.expr(f"INTERVAL {int(step_days)} DAYS"))
+    cutoffs = span.select(F.explode(F.when(first <= last, days)).alias("cutoff"))  # none in a shorter history
     # every cut-off sees the days up to it (training) and the horizon after it (scoring)
     per_cut = cutoffs.join(daily, F.col("ds") <= F.date_add("cutoff", horizon)).select(
         "cutoff", "ds", "y", (F.col("ds") <= F.col("cutoff")).alias("_train"))

@@ -155,7 +155,7 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(~coords).alias("no_coordinates"),
         F.count_if(coords & ~ok).alias("quarantined"),
         F.count_if(coords & ok).alias("clean_rows"),
-        F.sum(F.when(coords & ok, _cause_parts(filled_cause)).otherwise(0)).cast("bigint").alias("exploded_rows"),
+        F.coalesce(F.sum(F.when(coords & ok, _cause_parts(filled_cause)).otherwise(0)), F.lit(0)).cast("bigint").alias("exploded_rows"),
     ).withColumn("_k", F.lit(1))
     stored = inputs.reports.agg(F.count(F.lit(1)).alias("input_rows")).withColumn("_k", F.lit(1))
     return stored.join(current, "_k").select(

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins at run time
 # (broadcasting only sides measured to be small) and splits skewed partitions.
@@ -59,6 +59,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/roadlens-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def settle(df: DataFrame, name: str = "settled") -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Cuts lineage as a checkpoint does. Unlike one, it also gives the planner
+    the table's true size: a checkpoint keeps the estimate of the plan behind
+    it, which joins multiply from round to round until planning itself stalls.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a file: scheme so local helpers can test for existence."""
     return path[5:] if path.startswith("file:") else path

@@ -35,7 +35,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
     ex.enable_charsets(batch.sparkSession)
     ex.enable_charsets(spark)
     decoded = ex.decoded_lines(files, batch)
-    parsed = ex.parse_lines(decoded, ex.parse_width(decoded)).persist()
+    declared = ex.declared_headers(files)
+    parsed = ex.parse_lines(decoded, ex.parse_width(decoded, declared), declared).persist()
     bad = parsed.where(F.col("reason").isNotNull()).select("export_id", "line_no", "reason")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     bad.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite").partitionBy("batch_id").parquet(quarantine)

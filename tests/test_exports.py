@@ -154,3 +154,21 @@ def test_merge_rule_and_idempotence(spark, medium_dir, scratch):
     pending_ids = {r.export_id for r in exports.parse_pending_exports(spark, medium_dir).select("export_id").distinct().collect()}
     marked = {r.export_id for r in files.where("combined").collect()}
     assert pending_ids <= marked
+
+
+def test_fields_that_mislead_a_parser(spark):
+    # made-up export lines for the test: a very long quoted text, a quoted empty field, a number with a type suffix
+    files = spark.createDataFrame(
+        [(1, "a.csv", "u", "utf-8-sig", ";", ["latitude", "streetName"], None, False)],
+        "export_id bigint, file_name string, source_unit string, encoding string, delimiter string, "
+        "header_columns array<string>, exported_at timestamp, combined boolean")
+    rows = ["report_id;latitude;streetName", '1;49.5;"' + 'x;""' * 25_000 + '"', '2;49.5;""', "3;49.5;", "4;49.5f;a"]
+    lines = spark.createDataFrame([(1, k, bytearray(r.encode())) for k, r in enumerate(rows)], "export_id bigint, line_no int, raw binary")
+    got = {r.line_no: r for r in ex.parsed_and_quarantined(spark, files, lines).collect()}
+    assert len(got[1].streetName) == 75_000 and got[1].reason is None
+    assert got[2].streetName == "" and got[3].streetName is None
+    assert got[4].reason == "bad_coordinates"
+    # the same lines without their header, as when a file arrives in parts
+    decoded = ex.decoded_lines(files, lines.where("line_no > 1"))
+    apart = ex.parse_lines(decoded, 20, ex.declared_headers(files)).where("reason is null")
+    assert sorted(r.report_id for r in apart.collect()) == [2, 3]
