@@ -27,7 +27,7 @@ from roadlens.operators.components import connected_components
 from roadlens.session import work_dir
 
 CHUNK = 16  # n-grams on one edge of the tree
-TREE = 2_000  # sets in one tree, about
+TREE = 500  # sets in one tree, about
 PART = 8_000  # a group of more sets than this is compared part by part
 _BASE = 0x100000001B3
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -237,7 +237,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     # Candidates grow with the corpus, so both sides are always sorted, never sent to every task.
     texts = rows.join(spark.read.parquet(f"{base}/one").select("doc_id", "trees").hint("merge"), "doc_id")
     held = texts.mapInPandas(grams, "split boolean, tree bigint, a int, b int, node bigint, grams binary")
-    held.groupBy("split", "tree", "a", "b").applyInPandas(link, "src bigint, dst bigint").write.parquet(f"{base}/links")
+    # Trees are small in bytes but long in work: a set number of partitions keeps them from being merged into one task.
+    spread = held.repartition(max(trees, spark.sparkContext.defaultParallelism), "split", "tree", "a", "b")
+    spread.groupBy("split", "tree", "a", "b").applyInPandas(link, "src bigint, dst bigint").write.parquet(f"{base}/links")
 
     linked = connected_components(spark.read.parquet(f"{base}/links")).select("node", "comp")
     grouped = sets.join(linked, "node", "left").select("doc_id", "n_shingles", F.coalesce("comp", "node").alias("comp"))
