@@ -26,7 +26,7 @@ from roadlens.llm.batches import pieces
 from roadlens.operators.components import connected_components
 from roadlens.session import work_dir
 
-CHUNK = 16  # n-grams on one edge of the tree
+CHUNK = 16  # n-grams on the first edge of a path; each later edge is as long as the path before it
 TREE = 500  # sets in one tree, about
 PART = 8_000  # a group of more sets than this is compared part by part
 _BASE = 0x100000001B3
@@ -105,7 +105,7 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 class PrefixTree:
-    """Sets of ranked n-grams in a tree whose edges are runs of up to CHUNK of them."""
+    """Sets of ranked n-grams in a tree. Edges double in length, so a long set has few levels."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         _, ranked, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -115,11 +115,9 @@ class PrefixTree:
         self.sets = [np.sort(x) for x in np.split(order[ranked], np.cumsum(self.sizes)[:-1])]
         flat, begin = np.concatenate(self.sets), np.cumsum(self.sizes) - self.sizes
         self.levels = []
-        at, node = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64)
-        for done in range(0, int(self.sizes.max()), CHUNK):
-            longer = self.sizes[at] > done
-            at, node = at[longer], node[longer]
-            inside = done + np.arange(CHUNK)
+        at, node, done, stop = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64), 0, CHUNK
+        while len(at):
+            inside = np.arange(done, min(stop, int(self.sizes[at].max())))
             tokens = np.where(inside < self.sizes[at][:, None], flat[np.minimum(begin[at][:, None] + inside, len(flat) - 1)], self.top)
             _, first, below = np.unique(np.column_stack([node, tokens]), axis=0, return_index=True, return_inverse=True)
             below = below.reshape(-1)
@@ -127,9 +125,9 @@ class PrefixTree:
             np.maximum.at(longest, below, self.sizes[at])
             np.minimum.at(shortest, below, self.sizes[at])
             last = np.where(tokens[first] < self.top, tokens[first], -1).max(axis=1)
-            ending = self.sizes[at] <= done + CHUNK
-            self.levels.append((node[first], tokens[first], last, longest, shortest, at[ending], below[ending]))
-            node = below
+            ending = self.sizes[at] <= stop
+            self.levels.append((stop, node[first], tokens[first], last, longest, shortest, at[ending], below[ending]))
+            at, node, done, stop = at[~ending], below[~ending], stop, 2 * stop
 
     def alike(self, number: int) -> np.ndarray:
         """The sets similar enough to set ``number``, itself included."""
@@ -137,13 +135,12 @@ class PrefixTree:
         mark = np.zeros(self.top + 1, dtype=bool)
         mark[own] = True
         found, above = [], np.zeros(1, dtype=np.int64)
-        for depth, (parent, tokens, last, longest, shortest, ends, end_node) in enumerate(self.levels):
+        for done, parent, tokens, last, longest, shortest, ends, end_node in self.levels:
             shared = above[parent]
             live = np.flatnonzero((shared >= 0) & (100 * longest >= t * len(own)) & (t * shortest <= 100 * len(own)))
             if not len(live):
                 break
             total = shared[live] + mark[tokens[live]].sum(axis=1)
-            done = (depth + 1) * CHUNK
             left = np.minimum(np.maximum(0, longest[live] - done), len(own) - np.searchsorted(own, last[live], side="right"))
             reach = (100 + t) * (total + left) >= t * (len(own) + shortest[live])
             above = np.full(len(parent), -1, dtype=np.int64)
