@@ -150,7 +150,7 @@ class PrefixTree:
         return np.concatenate(found) if found else np.empty(0, dtype=np.int64)
 
 
-def join_groups(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def join_groups(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that tie together all sets that similarity connects: (set, first set of its group)."""
     tree, group = PrefixTree(sets, percent), list(range(len(sets)))
 
@@ -164,7 +164,7 @@ def join_groups(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list
         for other in tree.alike(number):
             a, b = root(number), root(int(other))
             group[max(a, b)] = min(a, b)
-    return [(int(nodes[k]), int(nodes[root(k)])) for k in range(len(sets)) if root(k) != k]
+    return [(nodes[k], nodes[root(k)]) for k in range(len(sets)) if root(k) != k]
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -203,11 +203,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     met = rows.mapInPandas(keys, "node bigint, key bigint").select("node", first.alias("leader")).where("node != leader").distinct()
     met.write.parquet(f"{base}/met")
     met = spark.read.parquet(f"{base}/met")
-    members = met.unionByName(met.select(F.col("leader").alias("node"), "leader").distinct())
+    # Variants of one text follow several leaders. Each leader's followers go to the smallest one that it follows
+    # itself, which keeps those who met together and has most texts in a single tree.
+    above = met.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("top"))
+    led = met.join(above, "leader", "left").withColumn("top", F.coalesce("top", "leader"))
+    members = led.select("node", F.col("top").alias("leader")).unionByName(led.select(F.col("leader").alias("node"), F.col("top").alias("leader"))).distinct()
+    members.write.parquet(f"{base}/members")
+    members = spark.read.parquet(f"{base}/members")
     trees = max(1, members.count() // TREE)
 
     # A large group is dealt into parts, and each two parts meet in one tree.
-    parts = met.groupBy("leader").agg(F.ceil((F.count("*") + 1) / PART).cast("int").alias("parts"))
+    parts = members.groupBy("leader").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = members.join(parts, "leader").withColumn("part", part).withColumn("other", other).select(
@@ -220,20 +226,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     one = sets.join(dealt.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).where("doc_id is not null")
     one.join(trees_of, "node").write.parquet(f"{base}/one")
 
-    def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in pieces(frames, "text", 500_000):
-            found = shingle_sets(frame["text"].tolist(), words)
-            out = [(t["split"], t["tree"], t["a"], t["b"], set_digest(s), s.tobytes()) for s, trees in zip(found, frame["trees"], strict=True) for t in trees]
-            yield pd.DataFrame(out, columns=["split", "tree", "a", "b", "node", "grams"])
-
     def link(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("node").sort_values("node")
-        found = join_groups(frame["node"].to_numpy(), [np.frombuffer(g, dtype=np.uint64) for g in frame["grams"]], percent)
+        held = {set_digest(s): s for part in pieces([frame], "text", 500_000) for s in shingle_sets(part["text"].tolist(), words) if len(s)}
+        nodes = sorted(held)
+        found = join_groups(nodes, [held[node] for node in nodes], percent)
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     # Candidates grow with the corpus, so both sides are always sorted, never sent to every task.
+    # Texts travel, not their n-grams, which take more than twice the room.
     texts = rows.join(spark.read.parquet(f"{base}/one").select("doc_id", "trees").hint("merge"), "doc_id")
-    held = texts.mapInPandas(grams, "split boolean, tree bigint, a int, b int, node bigint, grams binary")
+    held = texts.select("text", F.explode("trees").alias("t")).select("text", "t.*")
     # Trees are small in bytes but long in work: a set number of partitions keeps them from being merged into one task.
     spread = held.repartition(max(trees, spark.sparkContext.defaultParallelism), "split", "tree", "a", "b")
     spread.groupBy("split", "tree", "a", "b").applyInPandas(link, "src bigint, dst bigint").write.parquet(f"{base}/links")
