@@ -11,6 +11,8 @@ protocol covers lost and repeated tasks, and any store that Spark reads will do.
 
 from __future__ import annotations
 
+import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,6 +20,8 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -114,47 +118,66 @@ class WaveletMatrix:
 
 
 class LibraryEncoder:
-    """The tokenizers library behind a bounded memory of words, each with the space before it."""
+    """The tokenizers library, given every distinct word of a batch once.
 
-    def __init__(self, spec: str, kept: int = 1_000_000):
+    A byte-level vocabulary never joins a word with what stands before its space
+    or a line break, so words go to the library many at a time, one a line.
+    Texts in which that doesn't hold, and other kinds of vocabulary, go whole.
+    """
+
+    def __init__(self, spec: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark has a task for every core
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.kept, self.later, self.line = kept, {}, self._ids("\n")
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode new words, many to a call: one word a line, for a line break and a word never share a token."""
-        if len(new) + len(self.later) > self.kept:
-            self.later.clear()
-        plain = [word for word in new if len(self.line) == 1 and word.split() == [word]]
-        for start in range(0, len(plain), 20_000):
-            part = plain[start : start + 20_000]
-            ids = self._ids("\n".join([" " + word for word in part]))
-            ends = np.append(np.flatnonzero(ids == self.line), len(ids)) * 4
-            raw, begin = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                self.later[word] = raw[begin:end]
-                begin = end + 4
-        for word in new.difference(plain):
-            self.later[word] = self._ids(" " + word).tobytes()
+        rules = json.loads(spec)
+        self.special = [token["content"] for token in rules.get("added_tokens") or []]
+        self.line = self._ids(["\n"])[0]
+        cut = rules.get("pre_tokenizer") or {}
+        plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space")
+        self.cuts = plain and not rules.get("normalizer") and len(self.line) == 1
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, dtype=np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all pieces in one buffer, with the start and length of each."""
+        bare = pc.utf8_ltrim(pieces, characters=" ")
+        odd = pc.or_(pc.or_(pc.match_substring(pieces, "\n"), pc.equal(bare, "")), pc.not_equal(pc.utf8_trim_whitespace(bare), bare)).to_numpy(zero_copy_only=False)
+        plain, single = pieces.filter(pa.array(~odd)).to_pylist(), pieces.filter(pa.array(odd)).to_pylist()
+        lines = self._ids(["\n".join([*plain[start : start + 100], ""]) for start in range(0, len(plain), 100)])
+        singles = self._ids(single)
+        joined = np.concatenate([*lines, np.array([], dtype=np.uint32)])
+        ends = np.flatnonzero(joined == self.line)
+        starts, sizes = np.empty(len(pieces), dtype=np.int64), np.empty(len(pieces), dtype=np.int64)
+        starts[~odd] = np.concatenate([[0], ends + 1])[:-1]
+        sizes[~odd] = ends - starts[~odd]
+        sizes[odd] = [len(ids) for ids in singles]
+        starts[odd] = len(joined) + np.cumsum(sizes[odd]) - sizes[odd]
+        return np.concatenate([joined, *singles]), starts, sizes
+
+    def _cut(self, texts: list[str]) -> list[np.ndarray]:
+        words = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        offsets = words.offsets.to_numpy()
+        flat = words.flatten()
+        later, heads = flat.dictionary_encode(), flat.take(pa.array(offsets[:-1])).dictionary_encode()
+        codes = later.indices.to_numpy().astype(np.int64)
+        codes[offsets[:-1]] = heads.indices.to_numpy() + len(later.dictionary)
+        spaced = pc.binary_join_element_wise(pa.scalar("", pa.large_string()), later.dictionary, pa.scalar(" ", pa.large_string()))
+        buffer, starts, sizes = self._pieces(pa.concat_arrays([spaced, heads.dictionary]))
+        size = sizes[codes]
+        ends = np.cumsum(size)
+        ids = buffer[np.repeat(starts[codes] - ends + size, size) + np.arange(size.sum())]
+        return np.split(ids, ends[offsets[1:-1] - 1])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [None if _RUN.search(text) else text.split(" ") for text in texts]
-        needed = set().union(*(words[1:] for words in cut if words))
-        new = needed.difference(self.later)
-        if len(new) + len(self.later) > self.kept:
-            new = needed
-        self._learn(new)
-        return [
-            self._ids(text) if words is None else np.frombuffer(
-                b"".join([self._ids(words[0]).tobytes() if words[0] else b"", *map(self.later.__getitem__, words[1:])]), dtype=np.uint32
-            )
-            for text, words in zip(texts, cut, strict=True)
-        ]
+        whole = np.array([not self.cuts or not text or bool(_RUN.search(text)) or any(token in text for token in self.special) for text in texts], dtype=bool)
+        out = np.empty(len(texts), dtype=object)
+        for chosen, encode in ((whole, self._ids), (~whole, self._cut)):
+            for at, ids in zip(np.flatnonzero(chosen), encode([texts[i] for i in np.flatnonzero(chosen)]) if chosen.any() else [], strict=True):
+                out[at] = ids
+        return out.tolist()
 
 
 @lru_cache(maxsize=2)
@@ -183,7 +206,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, sh
             row = (part, shard, matrix.width, matrix.length, matrix.zeros, matrix.planes.tobytes(), matrix.counts.tobytes(), keys, sizes)
             return pd.DataFrame([row], columns=["part", "shard", "width", "length", "zeros", "planes", "counts", "doc_ids", "sizes"])
 
-        for frame in pieces(frames, "text", 2_000_000):
+        for frame in pieces(frames, "text", 8_000_000):
             named = frame["doc_id"].astype(object).where(frame["doc_id"].notna(), None)
             for key, ids in zip(named, library.encode(frame["text"].tolist()), strict=True):
                 ids = np.append(ids, np.uint32(end_id))
