@@ -10,8 +10,9 @@ y(t) = trend(t) + weekly(t) + yearly(t) + holidays(t) + noise
 * the fit is a penalised least-squares (Gaussian prior) solve: changepoint
   slope changes get a tight prior, seasons and holidays a loose one; the
   noise variance from a first pass sets the penalty of the second;
-* the band is yhat +- z * sigma, sigma being the training residual spread,
-  z the normal quantile of the band (80% by default).
+* the band is yhat +- z * spread, z being the normal quantile of the band (80%
+  by default). The spread is that of the training residuals, and past the
+  training rows it grows with what further slope changes could do.
 
 The model is small numpy work over one series at a time. Series are bounded
 by the calendar (one row per day), not by the number of reports, and Spark
@@ -93,8 +94,21 @@ class Fitted:
         x = self.design(days, holidays)
         parts = {name: x[:, s] @ self.beta[s] * self.y_scale for name, s in self.groups.items()}
         yhat = parts["trend"] + parts["weekly"] + parts["yearly"] + parts["holidays"]
-        z = NormalDist().inv_cdf(0.5 + band / 2.0)
-        return {"yhat": yhat, "yhat_lower": yhat - z * self.sigma, "yhat_upper": yhat + z * self.sigma, **parts}
+        reach = NormalDist().inv_cdf(0.5 + band / 2.0) * np.sqrt(self.sigma ** 2 + self.trend_variance(days))
+        return {"yhat": yhat, "yhat_lower": yhat - reach, "yhat_upper": yhat + reach, **parts}
+
+    def trend_variance(self, days: np.ndarray) -> np.ndarray:
+        """How far the trend may have turned away by each day past the training rows.
+
+        Slope changes are taken to go on as often and as strongly as they were:
+        n per history length, Laplace distributed with scale b. A change at u
+        moves the trend at h by its size times (h - u), which adds up to
+        2 n b^2 h^3 / 3.
+        """
+        ahead = np.maximum((days - self.d0) / self.span - 1.0, 0.0)
+        n = len(self.changepoints)
+        scale = float(np.mean(np.abs(self.beta[2 : 2 + n]))) * self.y_scale if n else 0.0
+        return 2.0 * n * scale ** 2 * ahead ** 3 / 3.0
 
 
 def _solve(x: np.ndarray, y: np.ndarray, penalty: np.ndarray) -> np.ndarray:

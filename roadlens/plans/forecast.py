@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.text import fill_unknown, strip_outer
 from roadlens.operators import forecasting, series
 from roadlens.plans.context import PARSED_REPORTS_CTE, Inputs
+from roadlens.session import settle
 
 DEFAULT_PERIODS = 30
 PERIOD_RANGE = (7, 365)
@@ -165,6 +166,37 @@ def district_forecasts(spark: SparkSession, data_dir: str, periods: int = DEFAUL
     return fit_and_predict(rows, ("district",))
 
 
+def band_coverage(daily: DataFrame, holidays: DataFrame) -> DataFrame:
+    """How often counts fall inside the forecast's band, and how wide it is, by days ahead.
+
+    ``daily`` has ds and y. The model is fitted at cut-offs 90 days apart, from
+    two years after the first date to one year before the last, each forecasting
+    a year. Returns from_day, to_day, n, inside_pct, mean_width; a history too
+    short for a cut-off gives no rows.
+    """
+    span = daily.agg(F.date_add(F.min("ds"), 730).alias("first"), F.date_sub(F.max("ds"), 365).alias("last"))
+    days = F.sequence("first", "last", F.expr("INTERVAL 90 DAYS"))
+    cutoffs = span.select(F.explode(F.when(F.col("first") <= F.col("last"), days)).alias("cutoff"))
+    seen = cutoffs.join(daily, F.col("ds") <= F.col("cutoff")).select("cutoff", "ds", "y")
+    year = F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", 365), F.expr("INTERVAL 1 DAY"))
+    ahead = cutoffs.select("cutoff", F.explode(year).alias("ds"), F.lit(None).cast("bigint").alias("y"))
+    pred = fit_and_predict(model_rows(seen.unionByName(ahead), holidays, "ds <= cutoff", keys=("cutoff",), periods=None), ("cutoff",))
+    distance = F.datediff("ds", "cutoff")
+    ends = F.when(distance <= 30, F.array(F.lit(1), F.lit(30))).when(distance <= 90, F.array(F.lit(31), F.lit(90))).when(
+        distance <= 180, F.array(F.lit(91), F.lit(180))).otherwise(F.array(F.lit(181), F.lit(365)))
+    scored = pred.where(distance > 0).withColumn("ends", ends).join(daily.select("ds", "y"), "ds", "left")
+    return scored.groupBy(F.col("ends")[0].alias("from_day"), F.col("ends")[1].alias("to_day")).agg(
+        F.count("y").alias("n"),
+        F.try_divide(F.count_if(F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))) * F.lit(100.0), F.count("y")).alias("inside_pct"),
+        F.avg(F.col("yhat_upper") - F.col("yhat_lower")).alias("mean_width"),
+    )
+
+
+def forecast_band_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the 80% band of the daily forecast holds up to a year ahead."""
+    return band_coverage(settle(daily_counts(spark, data_dir), "daily-counts"), Inputs(spark, data_dir).holidays)
+
+
 def forecast_error_by_horizon(spark: SparkSession, data_dir: str, horizon: int = DEFAULT_PERIODS,
                               step_days: int = 30, min_train_days: int = 365) -> DataFrame:
     """Rolling-origin evaluation: forecast from many cut-off dates, errors by days ahead.

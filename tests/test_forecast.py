@@ -74,6 +74,20 @@ def test_district_forecasts_per_district(spark, small_dir):
         assert (grp.yhat_lower <= grp.yhat_upper).all()
 
 
+def test_band_holds_and_widens_with_distance(spark):
+    frame = planted(1500)
+    daily = spark.createDataFrame(frame[["ds", "y"]], "ds date, y double")
+    holidays = spark.createDataFrame([], "ds date, holiday string")
+    rows = forecast.band_coverage(daily, holidays).orderBy("from_day").collect()
+    assert [(r.from_day, r.to_day) for r in rows] == [(1, 30), (31, 90), (91, 180), (181, 365)]
+    cutoffs = (1499 - 365 - 730) // 90 + 1
+    assert [r.n for r in rows] == [cutoffs * n for n in (30, 60, 90, 185)]
+    widths = [r.mean_width for r in rows]
+    assert widths == sorted(set(widths))
+    assert 65 <= rows[0].inside_pct <= 95
+    assert forecast.band_coverage(daily.where("ds < '2021-01-01'"), holidays).isEmpty()
+
+
 def test_error_by_horizon(spark, small_dir):
     out = forecast.forecast_error_by_horizon(spark, small_dir).toPandas()
     assert set(out.horizon) <= set(range(1, 31))
