@@ -133,5 +133,15 @@ def test_quality_of_odd_rows(spark):
     assert quality.score_quality(_docs(spark, ODD), quality.fit_quality(_docs(spark, ODD), labels.limit(0))).count() == len(ODD)
 
 
+def test_words_encoded_apart_equal_whole_texts(library):
+    # made-up texts of parts that tokenizers treat in special ways
+    rng = random.Random(1)
+    parts = ["a", "é", "don't", "'s", "'", "\n", " ", " ", "\n\n", "\t", "12", "...", "中文", "I'm.\nHe", "\r\n", "<|endoftext|>", "\x1c", "\x85", "　", "́"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(5000)]
+    with open(queries.vocabulary(), encoding="utf-8") as file:
+        found = token_store.LibraryEncoder(file.read()).encode(texts)
+    assert [ids.tolist() for ids in found] == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_vocabulary_is_not_copied():
     assert os.path.dirname(queries.vocabulary()) == os.environ["TOKENIZER_DIR"].rstrip("/")
