@@ -1,17 +1,20 @@
 """Benchmark passages in a corpus, by a positional inverted index.
 
 The index lists where each term stands in the corpus. A passage is looked up
-from its rarest terms: their lists, each moved by the term's offset in the item,
-are intersected, which leaves few places where the item could lie. The lists of
-the other terms confirm or reject those. A run of confirmed neighbours as long
-as a window is a phrase match; a place where most of a window's terms stand in
-order, but not all, is a proximity match.
+from its neighbouring terms: where a few of them follow each other in the corpus
+as in the item, the item could lie. A window with few words changed still has
+such runs, and their least number follows from how many words may differ, so no
+place is overlooked. The lists of all terms confirm or reject the places. A run
+of confirmed neighbours as long as a window is a phrase match; a place where
+most of a window's terms stand in order, but not all, is a proximity match.
 
 Everything is a DataFrame operation. Only terms of the benchmark are posted.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # What separates words once A-Z are lower case: every ASCII character but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
-RAREST = 2  # terms of a window whose lists are intersected first
+RUN = 3  # neighbouring terms by which an item is looked up, or fewer where more words may differ
 
 
 def words(text: Column) -> Column:
@@ -30,6 +33,12 @@ def words(text: Column) -> Column:
     return F.array_remove(found, "")
 
 
+def _runs(found: Column, size: int) -> Column:
+    """Every run of ``size`` neighbours among the words ``found``, in order."""
+    moved = F.arrays_zip(*[F.slice(found, k + 1, F.size(found)) for k in range(size)])
+    return F.slice(moved, 1, F.greatest(F.lit(0), F.size(found) - (size - 1)))
+
+
 def _stored(frame: DataFrame, path: str) -> DataFrame:
     """Write a table and read it back: joins then choose their way by its true size."""
     frame.write.parquet(path)
@@ -43,40 +52,40 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, near: int
     Returns ``doc_id``, ``item_id``, ``first`` and ``last`` (word positions from
     0) and ``exact``. An item of fewer words is one window; an item without
     words, and null ids, match nothing. A proximity match (``exact`` false) has
-    at least ``near`` of a window's words in place, its rarest among them, in a
+    at least ``near`` of a window's words in place, whichever they are, in a
     place where no window is whole. Items and documents may repeat.
     """
     spark = docs.sparkSession
     base = work_dir(spark, "passages")
     listed = items.select(F.col(item_id).alias("item_id"), words(F.col(item_text)).alias("w")).where("item_id is not null and size(w) > 0").distinct()
-    item_terms = _stored(listed.select("item_id", F.size("w").alias("n"), F.posexplode("w").alias("at", "term")), f"{base}/items")
+    listed = _stored(listed.withColumn("n", F.size("w")), f"{base}/items")
+    item_terms = listed.select("item_id", "n", F.posexplode("w").alias("at", "term"))
     corpus = docs.select(F.col(doc_id).alias("doc_id"), words(F.col(doc_text)).alias("w")).where("doc_id is not null")
-    posted = corpus.select("doc_id", F.posexplode("w").alias("pos", "term"))
-
-    seen = posted.join(item_terms.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("seen"))
-    counted = item_terms.join(_stored(seen, f"{base}/counts"), "term", "left").withColumn("seen", F.coalesce("seen", F.lit(0)))
 
-    # Each window is looked up by its rarest terms; neighbouring windows mostly share them.
-    starts = F.sequence(F.greatest(F.lit(0), F.col("at") - (window - 1)), F.greatest(F.lit(0), F.least(F.col("at"), F.col("n") - window)))
-    windows = (
-        counted.withColumn("start", F.explode(starts)).groupBy("item_id", "start")
-        .agg(F.slice(F.array_sort(F.collect_list(F.struct("seen", "term", "at"))), 1, RAREST).alias("rarest")).where("rarest[0].seen > 0")
-    )
-    windows = _stored(windows, f"{base}/windows")
-    anchors = _stored(windows.select("item_id", F.explode("rarest").alias("r")).select("item_id", "r.term", "r.at").distinct(), f"{base}/anchors")
-    needed = windows.groupBy("item_id").agg(F.collect_set(F.array_sort("rarest.at")).alias("needed"))
-    met = posted.join(anchors, "term").groupBy("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift")).agg(F.collect_set("at").alias("ats"))
-    whole = F.exists("needed", lambda ats: F.size(F.array_except(ats, F.col("ats"))) == 0)
-    places = _stored(met.join(needed, "item_id").where(whole).select("doc_id", "item_id", "shift"), f"{base}/places")
-
-    # Postings of the other terms, in documents that have a place to confirm.
+    # With d words of a window differing, the others form d + 1 runs at most. The longest has at least the average
+    # length, and each run holds as many runs of k words as it has words, less k - 1.
+    differ = max(0, window - near)
+    longest = min(RUN, max(1, -(-(window - differ) // (differ + 1))))
+    size = F.least(F.col("n"), F.lit(window))
+    gaps = F.greatest(F.lit(0), size - near)
+    lengths = [r[0] for r in listed.select(F.least("n", F.lit(longest))).distinct().collect()] or [longest]
+    hits = []
+    for k in lengths:
+        least = F.greatest(F.lit(1), size - gaps - (k - 1) * (gaps + 1)).alias("least")
+        runs = listed.where(F.least("n", F.lit(longest)) == k).select("item_id", least, F.posexplode(_runs(F.col("w"), k)).alias("at", "run"))
+        posted = corpus.select("doc_id", F.posexplode(_runs(F.col("w"), k)).alias("pos", "run"))
+        met = posted.join(_stored(runs, f"{base}/runs-{k}"), "run")
+        hits.append(met.select("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("shift"), "least"))
+    met = reduce(DataFrame.unionAll, hits).groupBy("doc_id", "item_id", "shift").agg(F.count("*").alias("runs"), F.min("least").alias("least"))
+    places = _stored(met.where("runs >= least").select("doc_id", "item_id", "shift"), f"{base}/places")
+
+    # Postings of all terms, in documents that have a place to confirm.
     lists = corpus.join(places.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", F.posexplode("w").alias("pos", "term"))
     wanted = places.join(item_terms, "item_id").withColumn("pos", F.col("shift") + F.col("at")).where("pos >= 0")
     confirmed = wanted.join(lists.distinct(), ["doc_id", "pos", "term"]).select("doc_id", "item_id", "shift", "n", "at")
 
     place = Window.partitionBy("doc_id", "item_id", "shift")
     ordered = place.orderBy("at")
-    size = F.least(F.col("n"), F.lit(window))
     marked = (
         confirmed.withColumn("run", F.col("at") - F.row_number().over(ordered))
         .withColumn("ahead", F.count("*").over(ordered.rangeBetween(0, window - 1)))

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
@@ -128,8 +129,23 @@ def test_nearly_a_passage(spark):
     text[4] = "changed"
     docs, items = _docs(spark, [" ".join(text)]), spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string")
     found = [tuple(r) for r in decontaminate.find_passages(docs, items, near=7).collect()]
+    assert found
     assert all(not r[-1] for r in found)
-    assert decontaminate.contamination(docs, items).first()["n_hit"] == 0
+    assert [tuple(r) for r in decontaminate.find_passages(docs, items).collect()] == [(1, 1, 1, 10, False)]
+    row = decontaminate.contamination(docs, items).first()
+    assert (row["n_hit"], row["n_near"]) == (0, 1)
+
+
+@pytest.mark.parametrize("near", [8, 7])
+def test_any_words_of_a_passage_may_differ(spark, near):
+    item, texts, want = [f"t{k}" for k in range(10)], [], []
+    for n in range(1, 5):
+        for gone in itertools.combinations(range(10), n):
+            texts.append(" ".join(["start", *("changed" if k in gone else t for k, t in enumerate(item)), "end"]))
+            want += [len(texts)] if 10 - n >= near else []
+    items = spark.createDataFrame([(1, " ".join(item)), (2, "none of these"), (3, "elsewhere")], "item_id bigint, text string")
+    found = decontaminate.find_passages(_docs(spark, texts), items, near=near).select("doc_id", "item_id", "exact").distinct().collect()
+    assert sorted(tuple(r) for r in found) == [(k, 1, False) for k in want]
 
 
 def test_empty_tables(spark):
