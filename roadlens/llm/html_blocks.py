@@ -24,15 +24,17 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("script style noscript template svg math head title textarea select button object iframe canvas".split())
+HIDDEN = frozenset("script style noscript template svg math title textarea select button object iframe canvas".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTENT = frozenset("article main".split())
-FURNITURE = frozenset("nav aside footer form menu dialog".split())
+FURNITURE = frozenset("nav aside footer menu dialog".split())
 # Names that sites give to containers of page furniture and of what readers wrote.
 NAMED = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notice|"
     r"pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])"
 )
+# Those of them that hold articles by others: comments and teasers.
+OTHERS = re.compile(r"(?i)(?:^|[\s_-])(?:comments?|disqus|related|replies)(?:$|[\s_-])")
 
 # Labelled blocks: container (1 content, 0 unmarked, -1 furniture), words, link share, words and link share of
 # the block before, the same of the block after, and whether the block is article text.
@@ -108,23 +110,41 @@ def decide(tree, block: tuple) -> bool:
 
 
 class BlockReader(HTMLParser):
-    """Collects the text blocks of a page as (container, words in all, words in links, text)."""
+    """Collects the text blocks of a page as (container, words in all, words in links, text).
+
+    Forms and containers with a name of furniture may also wrap a whole page. An
+    article inside starts a content container again, and a wrapper around more
+    than half of the words is no furniture.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, int, int, str]] = []
-        self.open: list[tuple[str, int]] = []
+        self.found: list[tuple[int, frozenset[int], int, int, str]] = []
+        self.open: list[tuple[str, int, frozenset[int]]] = []  # tag, container, and the doubtful wrappers around it
+        self.wrapped: list[int] = []  # words in each doubtful wrapper
+        self.others: set[int] = set()  # wrappers of what others wrote
+        self.articles = 0
         self.text: list[str] = []
         self.hidden = self.links = self.linked = 0
         self.hider = ""
 
-    def _place(self) -> int:
-        return self.open[-1][1] if self.open else 0
+    def _place(self) -> tuple[int, frozenset[int]]:
+        return self.open[-1][1:] if self.open else (0, frozenset())
+
+    @property
+    def blocks(self) -> list[tuple[int, int, int, str]]:
+        half = sum(n for _, _, n, _, _ in self.found) / 2
+        furniture = {k for k, n in enumerate(self.wrapped) if n <= half or k in self.others}
+        return [(-1 if wrappers & furniture else place, n, linked, text) for place, wrappers, n, linked, text in self.found]
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self._place(), len(text.split()), self.linked, text))
+            place, wrappers = self._place()
+            n = len(text.split())
+            self.found.append((place, wrappers, n, self.linked, text))
+            for k in wrappers:
+                self.wrapped[k] += n
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -137,13 +157,21 @@ class BlockReader(HTMLParser):
             if tag == "p" and self.open and self.open[-1][0] == "p":
                 self.open.pop()
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-            place = self._place()
-            if tag in FURNITURE or tag == "header" and place < 1 or NAMED.search(names) and tag not in ("body", "html", *CONTENT):
+            place, wrappers = self._place()
+            if tag in FURNITURE or tag == "header" and place < 1:
                 place = -1
-            elif tag in CONTENT and place == 0:
-                place = 1
+            elif tag in CONTENT:
+                if place >= 0 and not (self.articles and wrappers & self.others):
+                    self.others -= wrappers  # they wrap the page's own article
+                    place, wrappers = 1, frozenset()
+                self.articles += tag == "article"
+            elif place >= 0 and (tag == "form" or NAMED.search(names) and tag not in ("body", "html")):
+                if OTHERS.search(names):
+                    self.others.add(len(self.wrapped))
+                wrappers |= {len(self.wrapped)}
+                self.wrapped.append(0)
             if tag not in EMPTY:
-                self.open.append((tag, place))
+                self.open.append((tag, place, wrappers))
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -178,9 +206,10 @@ def main_text(html: str, tree=None) -> str:
     reader.close()
     reader.flush()
     tree = tree or block_tree()
-    around = [(0, 0.0), *((n, min(1.0, linked / n)) for _, n, linked, _ in reader.blocks), (0, 0.0)]
+    blocks = reader.blocks
+    around = [(0, 0.0), *((n, min(1.0, linked / n)) for _, n, linked, _ in blocks), (0, 0.0)]
     kept = [
-        text for k, (place, _, _, text) in enumerate(reader.blocks)
+        text for k, (place, _, _, text) in enumerate(blocks)
         if decide(tree, (place, *around[k + 1], *around[k], *around[k + 2]))
     ]
     return "\n\n".join(kept)

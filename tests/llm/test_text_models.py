@@ -89,6 +89,22 @@ def test_page_text():
         assert isinstance(html_blocks.main_text(broken), str)
 
 
+ARTICLE = "<h1>A made-up head line</h1><p>" + "Many plain words of a made-up article. " * 6 + "</p><p>" + "More of the same made-up article. " * 7 + "</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body><form id=all><nav><a href=/>Home</a></nav><article>{}</article></form></body>",
+    "<body><form id=all><nav><a href=/>Home</a></nav><div>{}</div></form></body>",
+    "<body><div class='page has-sidebar'><article>{}</article><div class=sidebar><p>Read our other made-up pages too.</p></div></div></body>",
+    "<body><main><div class=no-sidebar><div>{}</div></div></main></body>",
+    "<body><div class=has-comments><article>{}</article><div class=comments><article><p>I like this made-up page.</p></article></div></div></body>",
+    "<html><head><title>T</title><body><article>{}</article>",
+    "<html><head><title>T</title><noscript><div>Scripts are off.</div></noscript><article>{}</article>",
+])
+def test_article_in_a_wrapper(page):
+    assert html_blocks.main_text(page.format(ARTICLE)) == html_blocks.main_text(f"<article>{ARTICLE}</article>") != ""
+
+
 def test_page_query(spark, odd_dir):
     found = queries.page_texts(spark, odd_dir)
     assert found.count() == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
