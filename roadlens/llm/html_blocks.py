@@ -73,6 +73,27 @@ LABELLED = """
  0  14 0.70   12 0.80   15 0.75  0
  0  35 0.85    4 1.00   20 0.90  0
  0   3 0.00    0 0.00    4 0.00  0
+ 1   2 0.00    3 0.00    4 0.00  1
+ 1   6 0.00    2 1.00    3 1.00  1
+ 1   5 0.00    4 0.00    0 0.00  1
+ 0   3 0.00    0 0.00   30 0.00  1
+ 0   4 0.00    2 1.00   12 0.00  1
+ 0   2 0.00    4 0.00   22 0.00  1
+ 0   5 0.00   28 0.00   25 0.00  1
+ 0   3 0.00   12 0.00   14 0.00  1
+ 0   6 0.00   30 0.00    0 0.00  1
+ 0   4 0.00   12 0.00    4 0.00  1
+ 0   5 0.00   35 0.00    3 1.00  1
+ 0   1 0.00   16 0.00    2 1.00  1
+ 0   7 0.00   60 0.00    2 1.00  1
+ 0  12 0.00    3 0.00    5 0.00  1
+ 0   2 0.00    4 0.00    3 0.00  0
+ 0   5 0.00    2 1.00    0 0.00  0
+ 0   6 0.00    8 0.00    2 1.00  0
+ 0   1 0.00    0 0.00    8 0.00  0
+ 0   2 0.00    4 0.00   15 1.00  0
+ 0   3 0.00   20 1.00    4 0.00  0
+ 0   2 0.00   12 1.00   25 1.00  0
 """
 
 

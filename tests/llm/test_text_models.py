@@ -105,6 +105,14 @@ def test_article_in_a_wrapper(page):
     assert html_blocks.main_text(page.format(ARTICLE)) == html_blocks.main_text(f"<article>{ARTICLE}</article>") != ""
 
 
+@pytest.mark.parametrize("size", [12, 20, 30, 60])
+def test_short_blocks_of_a_plain_page(size):
+    long = " ".join(["word"] * size)
+    parts = ["A made-up head line", long, "Part two", long, long, "So it ends."]
+    page = "<body><div><a href=/>Home</a></div><div>" + "".join(f"<p>{t}</p>" for t in parts) + "</div><div><a href=/a>All pages</a></div>"
+    assert html_blocks.main_text(page) == "\n\n".join(parts)
+
+
 def test_page_query(spark, odd_dir):
     found = queries.page_texts(spark, odd_dir)
     assert found.count() == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
