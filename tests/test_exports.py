@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import os
 
 import duckdb
 import pytest
@@ -156,6 +157,31 @@ def test_merge_rule_and_idempotence(spark, medium_dir, scratch):
     assert pending_ids <= marked
 
 
+def test_files_delivered_later_are_merged(spark, medium_dir, scratch):
+    files, lines = (spark.read.parquet(f"{medium_dir}/{name}.parquet") for name in ("export_files", "export_lines"))
+    late = ex.pending_files(files).join(lines, "export_id", "left_semi").first()["export_id"]
+    other = late + 1_000_000
+    # a made-up file beside the stored one, and for each of the two a line that doesn't parse
+    files = files.unionByName(files.where(F.col("export_id") == late).withColumn("export_id", F.lit(other).cast("bigint")))
+    head = lines.where((F.col("export_id") == late) & (F.col("line_no") == 0)).withColumn("export_id", F.lit(other).cast("bigint"))
+    broken = spark.createDataFrame([(k, 1_000_000, bytearray(b"x")) for k in (late, other)], "export_id bigint, line_no int, raw binary")
+    lines = lines.unionByName(head).unionByName(broken.select(*[F.col(f.name).cast(f.dataType) for f in lines.schema]))
+    for folder, kept in (("early", F.col("export_id") != late), ("all", F.lit(True))):
+        os.mkdir(f"{scratch}/{folder}")
+        for name in os.listdir(medium_dir):
+            if not name.startswith("export_"):
+                os.symlink(f"{medium_dir}/{name}", f"{scratch}/{folder}/{name}")
+        files.where(kept).write.parquet(f"{scratch}/{folder}/export_files.parquet")
+        lines.where(kept).write.parquet(f"{scratch}/{folder}/export_lines.parquet")
+    exports.merge_into(spark, f"{scratch}/early", f"{scratch}/warehouse")
+    found = exports.merge_into(spark, f"{scratch}/all", f"{scratch}/warehouse")
+    want = exports.merge_into(spark, medium_dir)
+    assert found.exceptAll(want).isEmpty() and want.exceptAll(found).isEmpty()
+    assert not found.where(F.col("export_id") == late).isEmpty()
+    stored = spark.read.parquet(f"{scratch}/warehouse/quarantined_lines")
+    assert {r.export_id for r in stored.collect()} == {late, other}
+
+
 def test_fields_that_mislead_a_parser(spark):
     # made-up export lines for the test: a very long quoted text, a quoted empty field, a number with a type suffix
     files = spark.createDataFrame(
