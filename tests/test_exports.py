@@ -182,6 +182,18 @@ def test_files_delivered_later_are_merged(spark, medium_dir, scratch):
     assert {r.export_id for r in stored.collect()} == {late, other}
 
 
+def test_large_years_are_written_in_parts(spark, medium_dir, scratch):
+    inputs, key = Inputs(spark, medium_dir), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        exports.refresh_clean(spark, inputs.latest.repartition(8), inputs, f"{scratch}/clean")
+    finally:
+        spark.conf.set(key, before)
+    files = spark.read.parquet(f"{scratch}/clean").select("Year", F.input_file_name().alias("file")).distinct()
+    assert files.count() > files.select("Year").distinct().count()
+
+
 def test_fields_that_mislead_a_parser(spark):
     # made-up export lines for the test: a very long quoted text, a quoted empty field, a number with a type suffix
     files = spark.createDataFrame(
