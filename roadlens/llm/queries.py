@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import bpe, decontaminate, exact_dedup, html_blocks, language_id, ngram_join, piece_counts, quality, repeated_spans, token_store
+from roadlens.llm import bpe, decontaminate, exact_dedup, html_blocks, language_id, ngram_join, piece_counts, quality, repeated_spans, source_divergence, token_store, vector_groups
 from roadlens.session import work_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -92,3 +92,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = repeated_spans.remove_repeats(_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, run: total + run["high"] - run["low"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of equal label linked by a cosine of 0.98 or more; the least id of each stays."""
+    found = vector_groups.similar_vectors(_table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that mark each source."""
+    return source_divergence.audit_sources(_table(spark, data_dir, "documents"))
