@@ -165,7 +165,7 @@ def audit_sources(docs: DataFrame, least_documents: int = 10, top: int = 10) ->
     own = settle(counts.join(kept, ["lang", "term"]), "kept-counts")
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("all").alias("lang_total"))
     named = settle(docs.select(*named).distinct(), "source-names")
-    langs = named.groupBy("lang").agg(F.count("*").alias("sources")).join(langs, "lang", "left")
+    langs = settle(named.groupBy("lang").agg(F.count("*").alias("sources")).join(langs, "lang", "left"), "languages")
     totals = own.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     zero = F.lit(0).cast("bigint")
     groups = named.join(totals, ["lang", "source"], "left").join(langs, "lang", "left")

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.operators.components import connected_components
+from roadlens.operators.components import connected_components, least_roots
 from roadlens.session import settle
 
 BITS = 64
@@ -64,17 +64,6 @@ def learn_codes(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> tuple[np
     return centre, axes @ np.concatenate(rotations, axis=1)[:, :BITS]
 
 
-def _roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Least reachable place of every place once the links ``a`` to ``b`` are added to the forest ``root``."""
-    while True:
-        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
-        if (low == high).all():
-            return root
-        np.minimum.at(root, high, low)
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-
-
 def _candidate_links(frame: pd.DataFrame) -> pd.DataFrame:
     """A spanning forest of the codes of some table entries that differ in ``RADIUS`` bits at most."""
     codes, sides = frame["code"].to_numpy().view(np.uint64), frame["side"].to_numpy()
@@ -94,7 +83,7 @@ def _candidate_links(frame: pd.DataFrame) -> pd.DataFrame:
             a = np.repeat(np.arange(start, min(stop, len(keys))), part)
             b = np.arange(part.sum()) - np.repeat(np.cumsum(part) - part, part) + np.repeat(low[start:stop], part)
             near = (a < b) & ((sides[a] != sides[b]) | (sides[a] == 2)) & (np.bitwise_count(codes[a] ^ codes[b]) <= RADIUS)
-            root = _roots(root, a[near], b[near])
+            root = least_roots(root, a[near], b[near])
             start = stop
     linked = np.flatnonzero(root != np.arange(len(root)))
     return pd.DataFrame({"src": ids[linked], "dst": ids[root[linked]]})
@@ -114,7 +103,7 @@ def _exact_links(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
             apart = (a != b) & ((sides[a] != sides[b]) | (sides[a] == 2))
             a, b = a[apart], b[apart]
             np.add.at(total, a, copies[b])
-            root = _roots(root, a, b)
+            root = least_roots(root, a, b)
         found.append(pd.DataFrame({"vec": ids, "links": total, "to": ids[root]}))
     return pd.concat(found)
 
