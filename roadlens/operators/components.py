@@ -11,6 +11,9 @@ end of one edge and the larger end of another. Then every component is a
 centre (its smallest node) with its leaves, which both steps leave unchanged,
 so one semi-join decides convergence instead of comparing edge sets.
 
+Before the first round, each task solves the part of the edges that it reads
+and passes on stars. That leaves the rounds little to do: only what joins the parts.
+
 Every round is written to the shared folder and read back, so lineage stays
 short, a lost executor only repeats the current round, and each round is
 planned by the true size of its edges.
@@ -18,11 +21,49 @@ planned by the true size of its edges.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.session import settle
 
+EDGES_PER_TASK = 1_000_000
+
+
+def least_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Least reachable place of every place once the links ``a`` to ``b`` are added to the forest ``root``."""
+    while True:
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        if (low == high).all():
+            return root
+        np.minimum.at(root, high, low)
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+
+
+def _local_stars(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """The edges as stars around the smallest node of each component within a task's part."""
+
+    def solve(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = [frame for frame in frames if len(frame)]
+        if not read:
+            return
+        part = pd.concat(read, ignore_index=True)
+        graph = part.groupby(keys, sort=False).ngroup() if keys else pd.Series(0, index=part.index)
+        ends = pd.DataFrame({"graph": np.tile(graph, 2), "node": np.concatenate([part["u"], part["v"]]), "row": np.tile(part.index, 2)})
+        places = ends.groupby(["graph", "node"]).ngroup().to_numpy()  # in order of the node within its graph
+        firsts = ends.iloc[np.unique(places, return_index=True)[1]]
+        root = least_roots(np.arange(len(firsts)), places[:len(part)], places[len(part):])
+        leaves = np.flatnonzero(root != np.arange(len(root)))
+        nodes = firsts["node"].to_numpy()
+        yield part.iloc[firsts["row"].to_numpy()[leaves]][keys].assign(u=nodes[root[leaves]], v=nodes[leaves])
+
+    parts = edges.count() // EDGES_PER_TASK + 1
+    return edges.coalesce(parts).mapInPandas(solve, edges.schema)
+
 
 def _normalised(edges: DataFrame, keys: list[str], a: str, b: str) -> DataFrame:
     return (
@@ -61,6 +102,7 @@ def connected_components(edges: DataFrame, keys: list[str] | None = None, src: s
     """
     keys = list(keys or [])
     current = settle(_normalised(edges, keys, src, dst), "components")
+    current = settle(_local_stars(current, keys), "components")
     while not _is_star_forest(current, keys):
         current = settle(_small_star(_large_star(current, keys), keys), "components")
     ends = current.select(*keys, F.col("u").alias("node"), F.col("u").alias("c")).unionByName(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.functions.rules import RuleSet, load_rule_sets
 from roadlens.operators.clean import clean_accidents, with_parsed_fields
 from roadlens.operators.reports import latest_reports
+from roadlens.session import settle
 from roadlens.sources import tables
 
 
@@ -57,6 +58,11 @@ class Inputs:
     def clean(self) -> DataFrame:
         return clean_accidents(self.latest, self.rule("ACCIDENT_TYPE"), self.rule("CAUSE_STORED"))
 
+    @cached_property
+    def stored_clean(self) -> DataFrame:
+        """The clean table written once, for jobs that read it more than once."""
+        return settle(self.clean, "clean")
+
 
 # Reference SQL (DuckDB) for the current reports and the clean table, used by the
 # tests as a second, independent statement of what the jobs compute. Tables are

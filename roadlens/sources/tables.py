@@ -16,7 +16,8 @@ REPORT_VALUE_COLUMNS = [
     "lightingCondition",
 ]
 REPORT_COLUMNS = ["report_id", "export_id"] + REPORT_VALUE_COLUMNS
-PARTICIPANT_COLUMNS = [f"injuryStatusParticipant{i}" for i in range(1, 5)]
+PARTICIPANT_NAME = "injuryStatusParticipant"  # part of the name of every participant column, however many there are
+PARTICIPANT_COLUMNS = [f"{PARTICIPANT_NAME}{i}" for i in range(1, 5)]
 DOUBLE_COLUMNS = {"latitude", "longitude"}
 
 
