@@ -35,6 +35,7 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 # A space before white space: the run is one unit, so such a text isn't cut at spaces.
 _RUN = re.compile(r" \s")
 KEPT_WORDS = 500_000
+LONG_WORD = 200  # letters from which on a word is not remembered
 KEPT_PAIRS = 1_000_000
 
 
@@ -46,13 +47,15 @@ def _byte_letters() -> dict[str, int]:
 
 
 class WordCache(dict):
-    """Remembers ``make(word)`` for up to ``limit`` words, then starts afresh."""
+    """Remembers ``make(word)`` for up to ``limit`` words, then starts afresh. Long words are made anew each time."""
 
     def __init__(self, make, limit: int = KEPT_WORDS):
         super().__init__()
         self.make, self.limit = make, limit
 
     def __missing__(self, word):
+        if len(word) > LONG_WORD:
+            return self.make(word)
         if len(self) >= self.limit:
             self.clear()
         self[word] = out = self.make(word)
@@ -88,6 +91,7 @@ class PairEncoder:
             if w and i not in self.special.values():
                 self.finder.add_word(w.decode("latin-1"), i)
         self.finder.make_automaton()
+        self.longest = max(self.length)
         known = {w: i for i, w in words.items() if self.length[i] and i not in self.special.values()}
         self.shorter = [-1] * len(self.length)  # the longest token that begins a token
         for w, i in known.items():
@@ -116,14 +120,34 @@ class PairEncoder:
             else:
                 right, limit = self.parts[right][0], b + 1
 
+    def forget(self) -> None:
+        """Let go of all remembered words and pairs."""
+        for cache in (self.pairs, self.units, self.first, self.later):
+            cache.clear()
+
+    def _matches(self, text: str, at: int) -> Iterator[int]:
+        """The longest token at ``at``, then the longest one after it, and so on.
+
+        The automaton sees a stretch of a few tokens' length at a time, so
+        starting anew costs the same in a long word as in a short one.
+        """
+        while at < len(text):
+            stretch = text[at:at + 4 * self.longest]
+            surely = len(text) if at + len(stretch) == len(text) else at + len(stretch) - self.longest
+            for _, token in self.finder.iter_long(stretch):
+                yield token
+                at += self.length[token]
+                if at > surely:  # a longer match could reach beyond the stretch
+                    break
+
     def merge(self, word: bytes) -> list[int]:
         """Ids of one unit of text, as the merges would leave it."""
         length, shorter, pairs, size = self.length, self.shorter, self.pairs, len(word)
         text = word.decode("latin-1")
-        ahead = self.finder.iter_long(text)  # longest matches, each from the end of the one before
+        ahead = self._matches(text, 0)
         out: list[int] = []
         closed: set[int] = set()
-        at, token = 0, next(ahead)[1]
+        at, token = 0, next(ahead)
         while at < size:
             best = token
             while token >= 0 and (at + length[token] in closed or out and not pairs[out[-1], token]):
@@ -133,8 +157,8 @@ class PairEncoder:
                 at += length[token]
                 if at < size:
                     if token != best:
-                        ahead = self.finder.iter_long(text, at)
-                    token = next(ahead)[1]
+                        ahead = self._matches(text, at)
+                    token = next(ahead)
             else:
                 closed.add(at)
                 token = out.pop()
@@ -200,6 +224,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True, id_
                 rows.append((len(ids), ids.astype(np.int32) if with_ids else None, hashlib.sha256(said.encode()).hexdigest(), hashlib.sha256(coder.decode(ids)).hexdigest()))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids", "ids_sha256", "decoded_sha256"])
             yield pd.concat([frame[["doc_id"]], out if with_ids else out.drop(columns="ids")], axis=1)
+        coder.forget()  # the worker lives on, and later tasks need its memory
 
     ids = "ids array<int>, " if with_ids else ""
     kind = docs.schema[id_col].dataType.simpleString()

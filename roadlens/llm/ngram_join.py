@@ -28,7 +28,8 @@ from roadlens.session import work_dir
 
 CHUNK = 16  # n-grams on the first edge of a path; each later edge is as long as the path before it
 TREE = 500  # sets in one tree, about
-PART = 8_000  # a group of more sets than this is compared part by part
+PART = 8_000  # a group of more sets than this is compared part by part,
+GRAMS = 1_000_000  # as is one of more n-grams
 _BASE = 0x100000001B3
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -113,9 +114,15 @@ class PrefixTree:
         order[np.argsort(often, kind="stable")] = np.arange(len(often))  # rarest first
         self.percent, self.sizes, self.top = percent, np.array([len(s) for s in sets]), len(often)
         self.sets = [np.sort(x) for x in np.split(order[ranked], np.cumsum(self.sizes)[:-1])]
-        flat, begin = np.concatenate(self.sets), np.cumsum(self.sizes) - self.sizes
-        self.levels = []
-        at, node, done, stop = np.arange(len(sets)), np.zeros(len(sets), dtype=np.int64), 0, CHUNK
+        self.grow(np.arange(len(sets)))
+
+    def grow(self, members: np.ndarray) -> None:
+        """Build the tree anew from the sets of these numbers. Others can still be looked up."""
+        self.levels, self.members = [], len(members)
+        begin = np.zeros(len(self.sets), dtype=np.int64)
+        begin[members] = np.cumsum(self.sizes[members]) - self.sizes[members]
+        flat = np.concatenate([self.sets[k] for k in members]) if len(members) else begin
+        at, node, done, stop = members, np.zeros(len(members), dtype=np.int64), 0, CHUNK
         while len(at):
             inside = np.arange(done, min(stop, int(self.sizes[at].max())))
             tokens = np.where(inside < self.sizes[at][:, None], flat[np.minimum(begin[at][:, None] + inside, len(flat) - 1)], self.top)
@@ -130,7 +137,7 @@ class PrefixTree:
             at, node, done, stop = at[~ending], below[~ending], stop, 2 * stop
 
     def alike(self, number: int) -> np.ndarray:
-        """The sets similar enough to set ``number``, itself included."""
+        """The sets in the tree that are similar enough to set ``number``."""
         own, t = self.sets[number], self.percent
         mark = np.zeros(self.top + 1, dtype=bool)
         mark[own] = True
@@ -151,20 +158,29 @@ class PrefixTree:
 
 
 def join_groups(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that tie together all sets that similarity connects: (set, first set of its group)."""
-    tree, group = PrefixTree(sets, percent), list(range(len(sets)))
+    """Links that tie together all sets that similarity connects: (set, first set of its group).
 
-    def root(x: int) -> int:
-        while group[x] != x:
-            group[x] = group[group[x]]
-            x = group[x]
-        return x
-
-    for number in range(len(sets)):
-        for other in tree.alike(number):
-            a, b = root(number), root(int(other))
-            group[max(a, b)] = min(a, b)
-    return [(nodes[k], nodes[root(k)]) for k in range(len(sets)) if root(k) != k]
+    A set that a group has taken in need not be found again, only looked up. So
+    the tree is built anew without such sets whenever half of it is taken, and a large
+    group of near copies soon looks for its last members in a small tree.
+    """
+    tree, links = PrefixTree(sets, percent), []
+    free = np.ones(len(sets), dtype=bool)
+    left = len(sets)
+    for first in range(len(sets)):
+        if not free[first]:
+            continue
+        free[first], waiting, left = False, [first], left - 1
+        while waiting:
+            found = tree.alike(waiting.pop())
+            found = found[free[found]]
+            free[found] = False
+            left -= len(found)
+            waiting += found.tolist()
+            links += [(nodes[k], nodes[first]) for k in found]
+            if 2 * left < tree.members:
+                tree.grow(np.flatnonzero(free))
+    return links
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,7 +229,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     trees = max(1, members.count() // TREE)
 
     # A large group is dealt into parts, and each two parts meet in one tree.
-    parts = members.groupBy("leader").agg(F.ceil(F.count("*") / PART).cast("int").alias("parts"))
+    sizes = sets.groupBy("node").agg(F.first("n_shingles").alias("grams"))
+    heavy = F.greatest(F.count("*") / PART, F.sum("grams") / GRAMS)
+    parts = members.join(sizes, "node").groupBy("leader").agg(F.ceil(heavy).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = members.join(parts, "leader").withColumn("part", part).withColumn("other", other).select(
