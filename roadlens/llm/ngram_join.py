@@ -29,7 +29,7 @@ from roadlens.session import work_dir
 CHUNK = 16  # n-grams on the first edge of a path; each later edge is as long as the path before it
 TREE = 500  # sets in one tree, about
 PART = 8_000  # a group of more sets than this is compared part by part,
-GRAMS = 1_000_000  # as is one of more n-grams
+GRAMS = 8_000_000  # as is one of more n-grams
 _BASE = 0x100000001B3
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
