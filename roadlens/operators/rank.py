@@ -36,19 +36,26 @@ def top_k(df: DataFrame, order: list[Column], k: int, name: str = "rank") -> Dat
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def with_running(df: DataFrame, by: str, value: str, name: str, total=F.sum, merge=Column.__add__, descending: bool = False) -> DataFrame:
+    """Add ``name``, the ``total`` of ``value`` over this row and all before it in the order of ``by``, which has no ties.
+
+    Rows are range-partitioned. Each takes the total within its partition and
+    merges it with that of the partitions before, of which there is one row each.
+    """
+    order = F.desc(by) if descending else F.asc(by)
+    dealt = settle(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()), "running")
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("_part").agg(total(value).alias("_all")).select("_part", total("_all").over(earlier).alias("_before"))
+    within = dealt.withColumn("_within", total(value).over(Window.partitionBy("_part").orderBy(order)))
+    merged = F.when(F.col("_before").isNull(), F.col("_within")).otherwise(merge(F.col("_within"), F.col("_before")))
+    return within.join(F.broadcast(parts), "_part").withColumn(name, merged).drop("_part", "_within", "_before")
+
+
 def ranking_quality(scores: DataFrame, score: str, label: str) -> DataFrame:
     """Chance that a random row of label 1 scores higher than one of label 0, ties counting half, as ``auc``.
 
-    Rows are first counted per score. Sums over all lower scores come from a
-    range-partitioned sort: sums within a partition, and the totals of the partitions before it.
     Null where one of the labels doesn't occur.
     """
     counts = scores.groupBy(score).agg(F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_n"))
-    ordered = settle(counts.repartitionByRange(score).withColumn("_part", F.spark_partition_id()), "scores")
-    parts = ordered.groupBy("_part").agg(F.sum("_n").alias("_all"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_part", F.coalesce(F.sum("_all").over(earlier), F.lit(0)).alias("_before"))  # one row per partition
-    within = F.sum("_n").over(Window.partitionBy("_part").orderBy(score)) - F.col("_n")
-    lower = ordered.withColumn("_within", within).join(F.broadcast(offsets), "_part")
-    won = F.sum(F.col("_p") * (F.col("_before") + F.col("_within") + F.col("_n") / 2))
-    return lower.agg(F.try_divide(won, F.sum("_p").cast("double") * F.sum("_n")).alias("auc"))
+    won = F.sum(F.col("_p") * (F.col("_upto") - F.col("_n") / 2))
+    return with_running(counts, score, "_n", "_upto").agg(F.try_divide(won, F.sum("_p").cast("double") * F.sum("_n")).alias("auc"))

@@ -151,7 +151,7 @@ def test_merge_rule_and_idempotence(spark, medium_dir, scratch):
     assert first.exceptAll(merged).isEmpty() and merged.exceptAll(first).isEmpty()
     again = exports.merge_into(spark, medium_dir, f"{scratch}/warehouse")
     assert again.exceptAll(first).isEmpty() and first.exceptAll(again).isEmpty()
-    files = spark.read.parquet(f"{scratch}/warehouse/export_files")
+    files = exports.with_merged(spark, Inputs(spark, medium_dir).files, f"{scratch}/warehouse/merged_files")
     pending_ids = {r.export_id for r in exports.parse_pending_exports(spark, medium_dir).select("export_id").distinct().collect()}
     marked = {r.export_id for r in files.where("combined").collect()}
     assert pending_ids <= marked
