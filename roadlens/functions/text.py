@@ -29,3 +29,9 @@ def keep_or_other(col: Column, keep: str = "Львів", other: str = "Пере
 def keyword_flag(col: Column, keyword: str = "перехрестя") -> Column:
     """1 if the lower-cased text contains the keyword, else 0 (null is 0)."""
     return F.coalesce(F.lower(col).contains(keyword), F.lit(False)).cast("int")
+
+
+def one_spelling(col: Column) -> Column:
+    """A name without outer white space, its first letter upper-case and the rest lower-case; ``Невідомо`` if nothing is left."""
+    low = F.lower(strip_outer(col))
+    return F.when(low != "", F.concat(F.upper(F.substring(low, 1, 1)), F.substring(low, 2, 2**31 - 1))).otherwise(UNKNOWN)

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.text import fill_unknown, strip_outer
+from roadlens.functions.text import fill_unknown, one_spelling, strip_outer
 from roadlens.operators import forecasting, series
 from roadlens.plans.context import PARSED_REPORTS_CTE, Inputs
 from roadlens.session import settle
@@ -166,6 +166,46 @@ def district_forecasts(spark: SparkSession, data_dir: str, periods: int = DEFAUL
     return fit_and_predict(rows, ("district",))
 
 
+def reconcile(forecasts: DataFrame, part: str = "district", whole: str = "") -> DataFrame:
+    """Move forecasts by as little as makes the parts add up to the whole on every day.
+
+    ``forecasts``: the name of the series (``whole`` for their total), ds, base
+    and variance. Least squares weighted by 1 / variance share the day's gap
+    out by variance: series that are hard to foresee give way most. Adds ``yhat``.
+    """
+    day = Window.partitionBy("ds")  # one row per series
+    is_whole = F.col(part) == whole
+    gap = F.sum(F.when(is_whole, F.col("base")).otherwise(-F.col("base"))).over(day)
+    share = gap * F.col("variance") / F.sum("variance").over(day)
+    return forecasts.withColumn("yhat", F.when(is_whole, F.col("base") - share).otherwise(F.col("base") + share))
+
+
+def consistent_forecasts(reports: DataFrame, holidays: DataFrame, periods: int = DEFAULT_PERIODS) -> DataFrame:
+    """Daily forecasts of the city (district '') and every district whose sums agree.
+
+    ``reports``: ds and district of every report. All series run from the first to
+    the last date of any, days without reports counting 0; with fewer than two days there are no rows.
+    """
+    dated = reports.where("ds is not null").withColumn("district", one_spelling(F.col("district")))
+    counts = settle(series.daily_counts(dated, ("district",)), "district-counts")
+    span = counts.agg(F.min("ds").alias("low"), F.max("ds").alias("high"))
+    days = span.where("low is not null").select(F.explode(F.sequence("low", "high")).alias("ds"))  # the calendar, so it is small
+    names = counts.select("district").distinct().unionByName(span.where("low is not null").select(F.lit("").alias("district")))
+    city = counts.groupBy("ds").agg(F.sum("y").alias("y")).select(F.lit("").alias("district"), "ds", "y")
+    daily = names.crossJoin(F.broadcast(days)).join(counts.unionByName(city), ["district", "ds"], "left")
+    daily = settle(daily.select("district", "ds", F.coalesce("y", F.lit(0).cast("bigint")).alias("y")), "district-days")
+    fitted = settle(fit_and_predict(model_rows(daily, holidays, keys=("district",), periods=periods), ("district",)), "district-forecasts")
+    past = fitted.join(daily, ["district", "ds"]).groupBy("district").agg(F.greatest(F.avg(F.pow(F.col("y") - F.col("yhat"), 2)), F.lit(1e-6)).alias("variance"))
+    ahead = fitted.join(daily, ["district", "ds"], "left_anti").select("district", "ds", F.col("yhat").alias("base"))
+    return reconcile(ahead.join(past, "district").select("district", "ds", "base", "variance"))
+
+
+def reconciled_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily forecasts for the city and its districts that add up on every day."""
+    inputs = Inputs(spark, data_dir)
+    return consistent_forecasts(inputs.parsed.select("ds", "district"), inputs.holidays)
+
+
 def band_coverage(daily: DataFrame, holidays: DataFrame) -> DataFrame:
     """How often counts fall inside the forecast's band, and how wide it is, by days ahead.
 
