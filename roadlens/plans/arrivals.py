@@ -20,15 +20,22 @@ from roadlens.streaming.ingest import current_reports, ingest
 LINES_PER_FILE = 1_000_000
 
 
-def stage_files(lines: DataFrame, order: DataFrame, landing: str) -> None:
-    """Write the lines of the export files in ``order`` (export_id, arrival), a long file in several parts."""
-    arriving = lines.join(order, "export_id").select("export_id", "line_no", "raw", "arrival")
-    part = F.floor(F.col("line_no") / LINES_PER_FILE)
-    arriving.repartition("arrival", part).write.mode("append").partitionBy("arrival").parquet(landing)
-
-
-def stream_export_ingest(spark: SparkSession, sf_dir: str, files_per_batch: int = 1) -> DataFrame:
-    inputs = Inputs(spark, sf_dir)
+def stage_files(lines: DataFrame, order: DataFrame, landing: str, per_file: int = LINES_PER_FILE) -> None:
+    """Write the lines of the export files in ``order`` (export_id, arrival), a long file in several parts.
+
+    Each part begins with the header line of its file, so it can be read by itself.
+    """
+    part = F.floor(F.col("line_no") / per_file)
+    last = lines.groupBy("export_id").agg(F.max(part).alias("last"))
+    heads = lines.where("line_no = 0").join(last, "export_id").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), "last"))).drop("last")
+    arriving = lines.where("line_no != 0").withColumn("part", part).unionByName(heads).join(order, "export_id")
+    split = arriving.repartition("arrival", "part").select("export_id", "line_no", "raw", "arrival")
+    split.write.mode("append").partitionBy("arrival").parquet(landing)
+
+
+def stream_export_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """The current reports after all pending files have arrived as a stream that was stopped half-way."""
+    inputs = Inputs(spark, data_dir)
     base = work_dir(spark, "stream-ingest")
     landing, target = f"{base}/landing", f"{base}/current_reports"
     checkpoint, quarantine = f"{base}/checkpoint", f"{base}/quarantine"
