@@ -109,11 +109,11 @@ class PrefixTree:
     """Sets of ranked n-grams in a tree. Edges double in length, so a long set has few levels."""
 
     def __init__(self, sets: list[np.ndarray], percent: int):
-        _, ranked, often = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        order = np.empty(len(often), dtype=np.int64)
-        order[np.argsort(often, kind="stable")] = np.arange(len(often))  # rarest first
+        known, often = np.unique(np.concatenate(sets), return_counts=True)
+        order = np.empty(len(often), dtype=np.int32)  # a tree holds far fewer n-grams than 32 bits count
+        order[np.argsort(often, kind="stable")] = np.arange(len(often), dtype=np.int32)  # rarest first
         self.percent, self.sizes, self.top = percent, np.array([len(s) for s in sets]), len(often)
-        self.sets = [np.sort(x) for x in np.split(order[ranked], np.cumsum(self.sizes)[:-1])]
+        self.sets = [np.sort(order[np.searchsorted(known, s)]) for s in sets]
         self.grow(np.arange(len(sets)))
 
     def grow(self, members: np.ndarray) -> None:
@@ -121,12 +121,12 @@ class PrefixTree:
         self.levels, self.members = [], len(members)
         begin = np.zeros(len(self.sets), dtype=np.int64)
         begin[members] = np.cumsum(self.sizes[members]) - self.sizes[members]
-        flat = np.concatenate([self.sets[k] for k in members]) if len(members) else begin
+        flat = np.concatenate([self.sets[k] for k in members]) if len(members) else begin.astype(np.int32)
         at, node, done, stop = members, np.zeros(len(members), dtype=np.int64), 0, CHUNK
         while len(at):
             inside = np.arange(done, min(stop, int(self.sizes[at].max())))
             tokens = np.where(inside < self.sizes[at][:, None], flat[np.minimum(begin[at][:, None] + inside, len(flat) - 1)], self.top)
-            _, first, below = np.unique(np.column_stack([node, tokens]), axis=0, return_index=True, return_inverse=True)
+            _, first, below = np.unique(np.column_stack([node.astype(np.int32), tokens]), axis=0, return_index=True, return_inverse=True)
             below = below.reshape(-1)
             longest, shortest = np.zeros(len(first), dtype=np.int64), np.full(len(first), 1 << 40)
             np.maximum.at(longest, below, self.sizes[at])
@@ -165,9 +165,10 @@ def join_groups(nodes: list[int], sets: list[np.ndarray], percent: int) -> list[
     group of near copies soon looks for its last members in a small tree.
     """
     tree, links = PrefixTree(sets, percent), []
-    free = np.ones(len(sets), dtype=bool)
-    left = len(sets)
-    for first in range(len(sets)):
+    del sets  # the tree has them in half the room
+    left = len(nodes)
+    free = np.ones(left, dtype=bool)
+    for first in range(left):
         if not free[first]:
             continue
         free[first], waiting, left = False, [first], left - 1
@@ -247,7 +248,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: s
     def link(frame: pd.DataFrame) -> pd.DataFrame:
         held = {set_digest(s): s for part in pieces([frame], "text", 500_000) for s in shingle_sets(part["text"].tolist(), words) if len(s)}
         nodes = sorted(held)
-        found = join_groups(nodes, [held[node] for node in nodes], percent)
+        found = join_groups(nodes, [held.pop(node) for node in nodes], percent)
         return pd.DataFrame(found, columns=["src", "dst"], dtype="int64")
 
     # Candidates grow with the corpus, so both sides are always sorted, never sent to every task.
