@@ -4,7 +4,8 @@ A page is cut into blocks at its block-level tags. Each block is described by
 its number of words, the share of them inside links, the same of the blocks
 before and after it, and whether its container names itself as content or as
 page furniture. A decision tree, trained on the small labelled table below,
-decides which blocks are article text.
+decides which blocks are article text. Items of a list, cells of a table and
+paragraphs side by side are also judged together, since each alone may be short.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -24,8 +26,10 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-HIDDEN = frozenset("script style noscript template svg math title textarea select button object iframe canvas".split())
+HIDDEN = frozenset("script style noscript template svg annotation annotation-xml title textarea select button object iframe canvas".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+SERIES = frozenset("li td th dd dt p".split())  # blocks that are judged with their like as well
+SERIES_IN = {"li": ("ul", "ol", "menu"), "td": ("table",), "th": ("table",), "dd": ("dl",), "dt": ("dl",)}
 CONTENT = frozenset("article main".split())
 FURNITURE = frozenset("nav aside footer menu dialog".split())
 # Names that sites give to containers of page furniture and of what readers wrote.
@@ -50,6 +54,12 @@ LABELLED = """
  1   6 1.00    4 1.00    3 1.00  0
  1   3 1.00    6 1.00    8 0.00  0
  1   9 0.95   40 0.00    0 0.00  0
+ 1   6 1.00    0 0.00   60 0.00  1
+ 1   5 1.00   70 0.00   80 0.00  1
+ 1   8 1.00   12 0.00   15 0.00  1
+ 1   9 0.25    4 0.00   10 0.00  1
+ 1  10 0.30    6 0.00    0 0.00  1
+ 1  20 0.40    3 0.00    2 1.00  1
 -1   1 1.00    0 0.00    1 1.00  0
 -1   6 0.00    1 1.00    9 0.00  0
 -1  40 0.00    8 0.00   60 0.00  0
@@ -66,6 +76,10 @@ LABELLED = """
  0   6 0.00   55 0.00   70 0.00  1
  0   9 0.00   40 0.00   35 0.00  1
  0   2 1.00    3 1.00    2 1.00  0
+ 0   2 1.00    0 0.00   60 0.00  0
+ 0   3 1.00    2 1.00   90 0.00  0
+ 0   2 1.00   60 0.00   40 0.00  0
+ 0   8 0.90    3 1.00   45 0.00  0
  0   5 0.90    2 1.00    8 0.00  0
  0   4 0.00    3 1.00    2 1.00  0
  0   7 0.00    5 0.00    4 0.00  0
@@ -131,17 +145,22 @@ def decide(tree, block: tuple) -> bool:
 
 
 class BlockReader(HTMLParser):
-    """Collects the text blocks of a page as (container, words in all, words in links, text).
+    """Collects the text blocks of a page as (container, words in all, words in links, text, series).
+
+    ``series`` is a number that blocks of one list, one table or one run of
+    paragraphs share; any other block has its own.
 
     Forms and containers with a name of furniture may also wrap a whole page. An
     article inside starts a content container again, and a wrapper around more
-    than half of the words is no furniture.
+    than half of the words is no furniture. Where the page marks its article,
+    what follows in unmarked containers is furniture: mostly comments.
     """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[int, frozenset[int], int, int, str]] = []
-        self.open: list[tuple[str, int, frozenset[int]]] = []  # tag, container, and the doubtful wrappers around it
+        self.found: list[tuple[int, frozenset[int], int, int, str, int]] = []
+        self.open: list[tuple[str, int, frozenset[int], int]] = []  # tag, container, doubtful wrappers around it, number
+        self.opened = 0
         self.wrapped: list[int] = []  # words in each doubtful wrapper
         self.others: set[int] = set()  # wrappers of what others wrote
         self.articles = 0
@@ -150,20 +169,34 @@ class BlockReader(HTMLParser):
         self.hider = ""
 
     def _place(self) -> tuple[int, frozenset[int]]:
-        return self.open[-1][1:] if self.open else (0, frozenset())
+        return self.open[-1][1:3] if self.open else (0, frozenset())
+
+    def _series(self) -> int:
+        """Number of the list, table or container whose items the current block belongs to."""
+        self.opened += 1
+        tag = self.open[-1][0] if self.open else ""
+        if tag not in SERIES:
+            return self.opened
+        around = self.open[-2::-1]
+        return next((number for outer, _, _, number in around if tag == "p" or outer in SERIES_IN[tag]), 0)
 
     @property
-    def blocks(self) -> list[tuple[int, int, int, str]]:
-        half = sum(n for _, _, n, _, _ in self.found) / 2
+    def blocks(self) -> list[tuple[int, int, int, str, int]]:
+        half = sum(block[2] for block in self.found) / 2
         furniture = {k for k, n in enumerate(self.wrapped) if n <= half or k in self.others}
-        return [(-1 if wrappers & furniture else place, n, linked, text) for place, wrappers, n, linked, text in self.found]
+        placed = [(-1 if wrappers & furniture else place, *rest) for place, wrappers, *rest in self.found]
+        marked = sum(n for place, n, *_ in placed if place == 1)
+        if 4 * marked < sum(n for place, n, *_ in placed if place >= 0) or not marked:
+            return placed
+        last = max(k for k, block in enumerate(placed) if block[0] == 1)
+        return [(-1 if k > last else place, *rest) for k, (place, *rest) in enumerate(placed)]
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
             place, wrappers = self._place()
             n = len(text.split())
-            self.found.append((place, wrappers, n, self.linked, text))
+            self.found.append((place, wrappers, n, self.linked, text, self._series()))
             for k in wrappers:
                 self.wrapped[k] += n
         self.text, self.linked = [], 0
@@ -192,7 +225,8 @@ class BlockReader(HTMLParser):
                 wrappers |= {len(self.wrapped)}
                 self.wrapped.append(0)
             if tag not in EMPTY:
-                self.open.append((tag, place, wrappers))
+                self.opened += 1
+                self.open.append((tag, place, wrappers, self.opened))
         elif tag == "a":
             self.links += 1
         elif tag == "br":
@@ -220,19 +254,24 @@ class BlockReader(HTMLParser):
                 self.linked += len(data.split())
 
 
+def accepted(tree, blocks: list[tuple[int, int, int]]) -> list[bool]:
+    """Whether each block (container, words, words in links) is article text, given those beside it."""
+    around = [(0, 0.0), *((n, min(1.0, linked / n)) for _, n, linked in blocks), (0, 0.0)]
+    return [decide(tree, (block[0], *around[k + 1], *around[k], *around[k + 2])) for k, block in enumerate(blocks)]
+
+
 def main_text(html: str, tree=None) -> str:
     """The article of one page: its text blocks in order, an empty line between two."""
     reader = BlockReader()
     reader.feed(html)
     reader.close()
     reader.flush()
-    tree = tree or block_tree()
-    blocks = reader.blocks
-    around = [(0, 0.0), *((n, min(1.0, linked / n)) for _, n, linked, _ in blocks), (0, 0.0)]
-    kept = [
-        text for k, (place, _, _, text) in enumerate(blocks)
-        if decide(tree, (place, *around[k + 1], *around[k], *around[k + 2]))
-    ]
+    tree, blocks = tree or block_tree(), reader.blocks
+    alone = accepted(tree, [block[:3] for block in blocks])
+    runs = [list(run) for _, run in groupby(blocks, key=lambda block: (block[0], block[4]))]
+    joined = accepted(tree, [(run[0][0], sum(block[1] for block in run), sum(block[2] for block in run)) for run in runs])
+    together = [good for good, run in zip(joined, runs, strict=True) for _ in run]
+    kept = [text for (_, n, linked, text, _), own, other in zip(blocks, alone, together, strict=True) if own or other and 2 * linked <= n]
     return "\n\n".join(kept)
 
 

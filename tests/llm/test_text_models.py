@@ -113,6 +113,24 @@ def test_short_blocks_of_a_plain_page(size):
     assert html_blocks.main_text(page) == "\n\n".join(parts)
 
 
+LONG = "This made-up paragraph of the article has enough words to be taken for text by any reader of it."
+
+
+@pytest.mark.parametrize(("body", "parts"), [
+    ("<div><p>{0}</p><ul><li>Two eggs</li><li>One cup of milk</li><li>Salt</li></ul><p>{0}</p></div>", [LONG, "Two eggs", "One cup of milk", "Salt", LONG]),
+    ("<div><p>{0}</p><table><tr><th>Year<td>Count<tr><td>2001<td>17</table><p>{0}</p></div>", [LONG, "Year", "Count", "2001", "17", LONG]),
+    ("<div><p>It rained.</p><p>We stayed in.</p><p>Nobody called.</p><p>Then the sun came out.</p></div>",
+     ["It rained.", "We stayed in.", "Nobody called.", "Then the sun came out."]),
+    ("<article><h2><a href=/t>A linked heading</a></h2><p>{0}</p><p><a href=/s>The whole study is here</a></p><p>{0}</p></article>",
+     ["A linked heading", LONG, "The whole study is here", LONG]),
+    ("<article><p>{0}</p><p>So <math><mi>x</mi>=<mn>2</mn><annotation>x=2</annotation></math> holds.</p></article>", [LONG, "So x=2 holds."]),
+    ("<article><p>{0}</p></article><div><p>Ann</p><p>I like this made-up page, and I would like to read more of this kind.</p></div>", [LONG]),
+], ids=["list", "table", "short paragraphs", "links as text", "formula", "comment after the article"])
+def test_whole_articles(body, parts):
+    page = "<body><div><a href=/>Home</a> <a href=/a>All</a></div><ul><li><a href=/n>News</a><li><a href=/o>Old</a></ul>" + body.format(LONG)
+    assert html_blocks.main_text(page + "<div><a href=/x>Next</a></div>") == "\n\n".join(parts)
+
+
 def test_page_query(spark, odd_dir):
     found = queries.page_texts(spark, odd_dir)
     assert found.count() == spark.read.parquet(f"{odd_dir}/pages.parquet").count()
