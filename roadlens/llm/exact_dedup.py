@@ -97,3 +97,20 @@ def exact_duplicates(docs: DataFrame, digest=sha256_digest, id_col: str = "doc_i
     return found.select(
         F.col("id").alias("doc_id"), "digest", "keep_id", "keep_file", F.col("n").alias("group_size"), F.col("id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
+
+
+def known_texts(docs: DataFrame, earlier: DataFrame, registry: str, digest=sha256_digest, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """For every row of a new delivery, the id of the equal text that ``registry`` keeps from earlier ones.
+
+    Returns ``doc_id``, ``digest`` and ``known_id``, null for texts that are new. ``earlier`` reads the files
+    delivered before. Of these, only texts whose digest is met again are compared, found by the file and the id in the
+    registry, so a text that merely shares a digest counts as new. Null counts as empty; rows that repeat stay.
+    Call it before :func:`register` takes in the delivery.
+    """
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text")).withColumn("digest", digest(F.col("text")))
+    kept = registered(docs.sparkSession, registry).join(rows.select("digest").distinct(), "digest", "left_semi")
+    stored = earlier.select(F.col(id_col).alias("keep_id"), text.alias("held"), F.input_file_name().alias("keep_file"))
+    found = stored.join(kept, ["keep_id", "keep_file"]).where(digest(F.col("held")) == F.col("digest"))
+    held = found.select("digest", F.col("held").alias("text"), F.col("keep_id").alias("known_id")).distinct()
+    return rows.join(held, ["digest", "text"], "left").select("doc_id", "digest", "known_id")
