@@ -210,3 +210,10 @@ def test_fields_that_mislead_a_parser(spark):
     decoded = ex.decoded_lines(files, lines.where("line_no > 1"))
     apart = ex.parse_lines(decoded, 20, ex.declared_headers(files)).where("reason is null")
     assert sorted(r.report_id for r in apart.collect()) == [2, 3]
+
+
+@pytest.mark.parametrize("job", [exports.parse_pending_exports, exports.quarantined_lines])
+def test_a_line_is_parsed_once(spark, small_dir, job):
+    """One parser per delimiter, not one for each field and test: each holds buffers of its own."""
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == len(ex.DELIMITERS)
