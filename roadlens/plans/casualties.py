@@ -15,6 +15,7 @@ from roadlens.operators.clean import OUTCOMES, recode_status
 from roadlens.operators.reports import latest_versions
 from roadlens.operators.upsert import VERSION_ORDER, versioned
 from roadlens.plans.context import Inputs
+from roadlens.session import settle
 from roadlens.sources import exports as ex
 from roadlens.sources.tables import PARTICIPANT_NAME, REPORT_COLUMNS
 
@@ -58,5 +59,5 @@ def casualties_by_year(current: DataFrame) -> DataFrame:
 def yearly_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """People killed, injured and unhurt per year over all current and pending reports."""
     inputs = Inputs(spark, data_dir)
-    lines = ex.parsed_and_quarantined(spark, inputs.files, inputs.lines)
+    lines = settle(ex.parsed_and_quarantined(spark, inputs.files, inputs.lines), "parsed-lines")
     return casualties_by_year(current_participants(inputs.reports, inputs.files, lines))
