@@ -37,6 +37,20 @@ def test_encoder_equals_library(spark, library, small_dir):
     assert all(coder.decode(np.array(i, dtype=np.int64)).decode() == (t or "") for i, t in zip(ids, texts, strict=True))
 
 
+def test_encoder_remembers_few_words(library):
+    coder = bpe.PairEncoder(open(queries.vocabulary(), encoding="utf-8").read())
+    rng = random.Random(3)
+    for _ in range(40):
+        text = " ".join(["the", *("".join(rng.choices("abcdefgh", k=9)) + rng.choice(["", ",", "'s"]) for _ in range(10_000)), "the"])
+        said, ids = coder.encode(text)
+    assert said == ",".join(map(str, ids)) and ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    held = [cache for cache in vars(coder).values() if isinstance(cache, bpe.WordCache)]
+    assert sum(len(cache) + len(getattr(cache, "before", ())) for cache in held) < 3 * 2 * bpe.RECENT_WORDS
+    assert "the" in coder.later
+    coder.forget()
+    assert not any(len(cache) + len(getattr(cache, "before", ())) for cache in held)
+
+
 def test_token_store(spark, library, scratch):
     texts, want, start = [*ODD, *ODD], [], 0
     token_store.write_tokens(_docs(spark, texts), queries.vocabulary(), f"{scratch}/tokens", shard_tokens=500)
