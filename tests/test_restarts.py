@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from roadlens.operators.upsert import read_current, write_buckets
 from roadlens.plans import exports
+from roadlens.sources import tables
 
 TABLES = ("export_files", "export_lines", "holiday_calendar", "cause_keywords")
 
@@ -38,3 +40,10 @@ def test_reports_stored_after_the_first_merge(spark, small_dir, scratch):
     stored.where("report_id % 10 != 3").write.parquet(f"{scratch}/early/accident_reports.parquet")
     exports.merge_into(spark, f"{scratch}/early", f"{scratch}/target")
     assert _same(exports.merge_into(spark, small_dir, f"{scratch}/target"), exports.merge_into(spark, small_dir))
+
+
+def test_buckets_are_written_without_moving_rows(spark, small_dir, scratch):
+    rows = tables.accident_reports(spark, small_dir).repartition(3)
+    write_buckets(rows, f"{scratch}/table", buckets=2, whole=True)
+    assert sorted(len(_files(f"{scratch}/table/bucket={b}")) for b in range(2)) == [3, 3]  # one from each task
+    assert _same(read_current(spark, f"{scratch}/table"), rows.select(*tables.REPORT_COLUMNS))
