@@ -47,3 +47,13 @@ def test_buckets_are_written_without_moving_rows(spark, small_dir, scratch):
     write_buckets(rows, f"{scratch}/table", buckets=2, whole=True)
     assert sorted(len(_files(f"{scratch}/table/bucket={b}")) for b in range(2)) == [3, 3]  # one from each task
     assert _same(read_current(spark, f"{scratch}/table"), rows.select(*tables.REPORT_COLUMNS))
+
+
+def test_prints_of_years_tell_any_change_of_rows(spark):
+    def prints(*rows) -> dict:
+        return {row["Year"]: row["print"] for row in exports.year_prints(spark.createDataFrame(rows, "a string, b string, Year int")).collect()}
+
+    first = prints(("x", "y", 1), ("z", None, 1), ("x", "y", None))
+    assert first == prints(("z", None, 1), ("x", "y", None), ("x", "y", 1))
+    others = [[("x", "y", 1)], [("x", "y", 1), ("z", None, 1), ("z", None, 1)], [("y", "x", 1), ("z", None, 1)], [("x", None, 1), ("z", "y", 1)]]
+    assert all(prints(*rows)[1] != first[1] for rows in others)
