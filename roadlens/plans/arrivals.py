@@ -33,7 +33,7 @@ def stage_files(lines: DataFrame, order: DataFrame, landing: str, per_file: int
     split.write.mode("append").partitionBy("arrival").parquet(landing)
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The current reports after all pending files have arrived as a stream that was stopped half-way."""
     inputs = Inputs(spark, data_dir)
     base = work_dir(spark, "stream-ingest")

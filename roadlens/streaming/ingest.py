@@ -23,6 +23,7 @@ from roadlens.operators import upsert as up
 from roadlens.sources import exports as ex
 
 LINE_SCHEMA = "export_id bigint, line_no int, raw binary"
+BATCH_BYTES = 256 << 20
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: DataFrame,
@@ -45,17 +46,22 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, files: D
 
 
 def ingest(spark: SparkSession, landing: str, files: DataFrame, current: DataFrame, target: str,
-           checkpoint: str, quarantine: str, files_per_batch: int = 1) -> None:
+           checkpoint: str, quarantine: str, files_per_batch: int | None = None) -> None:
     """Process every landing file not yet processed, then stop (``availableNow``).
 
+    A batch takes waiting files up to ``BATCH_BYTES``, or ``files_per_batch`` if
+    that is given. An upsert rewrites most of the table however small its batch,
+    so batches follow the volume that arrived, not the number of files.
+
     ``files`` is the export file table (export time and format of each file);
     ``current`` seeds the current-report table at ``target`` when it does not
     exist yet.
     """
     up.initialise(spark, target, current)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", int(files_per_batch))
     stream = (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", int(files_per_batch))
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime
 
 from roadlens.plans.arrivals import stage_files
@@ -22,3 +23,5 @@ def test_later_parts_keep_the_header_of_their_file(spark, scratch):
     ingest(spark, f"{scratch}/landing", files, stored, f"{scratch}/reports", f"{scratch}/checkpoint", f"{scratch}/bad")
     found = {(row.report_id, row.district, row.streetName) for row in current_reports(spark, f"{scratch}/reports").collect()}
     assert found == {(100, None, None)} | {(i, f"D{i}", f"S{i}") for i in range(1, 10)}
+    # the three parts are small, so one batch takes them all
+    assert [name for name in os.listdir(f"{scratch}/checkpoint/commits") if name.isdigit()] == ["0"]
